@@ -52,7 +52,7 @@ def parse_day(c: ColumnLike) -> Column:
     """
     c = col(c)
     return F.when(
-        c.rlike(DAY_TEXT_PATTERN), F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd"))
+        c.rlike(DAY_TEXT_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
     )
 
 
@@ -60,7 +60,7 @@ def parse_leading_day(c: ColumnLike) -> Column:
     """The first ten characters of a text as a day when they form a valid 'YYYY-MM-DD'."""
     c = col(c)
     head = F.substring(c, 1, 10)
-    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def parse_utc_timestamp(c: ColumnLike) -> Column:

@@ -107,7 +107,7 @@ def scan_csv_folder(spark: SparkSession, folder: str, schema: T.StructType,
         if isinstance(f.dataType, T.StringType):
             value = text
         elif isinstance(f.dataType, T.DateType):
-            value = F.try_to_date(text, F.lit("yyyy-MM-dd"))
+            value = F.try_to_date(text, "yyyy-MM-dd")
         elif isinstance(f.dataType, T.TimestampNTZType):
             value = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
         else:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finlake.functions.columns import normalized_name_col
 from finlake.session import ensure_semantics
 
 REQUEST_COLUMNS = ("response_id", "batch_id", "feed", "symbol", "year", "quarter", "period",
@@ -62,13 +63,16 @@ def _as_text_map(item: Column) -> Column:
 
 
 def response_records(responses: DataFrame, feeds: list[str] | tuple[str, ...] | None = None,
-                     with_numbers: bool = False, ok_only: bool = True) -> DataFrame:
+                     with_numbers: bool = False, ok_only: bool = True,
+                     normalize: bool = False, flag_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per record of the status-200 responses (optionally of some feeds only).
 
     Columns: the request columns, ``pos``, ``record MAP<STRING,STRING>`` and, per stamped
-    field ``f``, ``has_f`` telling whether any record of the same response holds key ``f``.
-    With ``with_numbers`` a ``numbers MAP<STRING,DOUBLE>`` holds the entries whose JSON
-    value is a number.
+    field ``f`` (and per key of ``flag_keys``), ``has_f`` telling whether any record of the
+    same response holds key ``f``.  With ``normalize`` the record's keys are turned into
+    column names first (see :func:`finlake.functions.columns.normalized_name`).  With
+    ``with_numbers`` a ``numbers MAP<STRING,DOUBLE>`` holds the entries whose JSON value
+    is a number.
     """
     ensure_semantics(responses.sparkSession)
     r = responses
@@ -79,14 +83,18 @@ def response_records(responses: DataFrame, feeds: list[str] | tuple[str, ...] |
     keep = [c for c in REQUEST_COLUMNS if c in r.columns]
     items = r.select(*keep, _elements(F.col("body")).alias("_items"))
     items = items.withColumn("_maps", F.transform("_items", _as_text_map))
+    if normalize:
+        items = items.withColumn("_maps", F.transform("_maps", lambda m: F.transform_keys(
+            m, lambda k, v: normalized_name_col(k))))
+    flag_names = tuple(dict.fromkeys((*STAMPED_FIELDS, *flag_keys)))
     flags = [F.coalesce(F.exists("_maps", _holds(key)), F.lit(False)).alias(f"has_{key}")
-             for key in STAMPED_FIELDS]
+             for key in flag_names]
     cols = [*keep, *flags, F.posexplode("_items").alias("pos", "_item")]
     exploded = items.select(*cols, "_maps")
     exploded = exploded.withColumn("record", F.element_at("_maps", F.col("pos") + 1))
     exploded = exploded.filter(F.col("record").isNotNull() & (F.size("record") > 0))
     out = [*keep, F.col("pos").cast("int").alias("pos"), "record",
-           *[f"has_{k}" for k in STAMPED_FIELDS]]
+           *[f"has_{k}" for k in flag_names]]
     if with_numbers:
         typed = F.try_variant_get(F.col("_item"), "$", "map<string,variant>")
         numbers = F.transform_values(
