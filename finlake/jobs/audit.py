@@ -75,3 +75,45 @@ def fiscal_quarter(spark: SparkSession, base: str) -> DataFrame:
         labels = labels.unionByName(p)
     counted = labels.groupBy("period").agg(F.count(F.lit(1)).alias("rows"))
     return counted.select("period", quarter_of("period").alias("fiscalquarter"), "rows")
+
+
+# Reference SQL (DuckDB) for the period labels and their fiscal quarters.
+FISCAL_QUARTER_SQL = """
+SELECT period,
+       CASE WHEN regexp_matches(period, '^Q[0-9]') THEN CAST(substr(period, 2, 1) AS INTEGER) END
+         AS fiscalquarter,
+       count(*) AS rows
+FROM (SELECT period FROM income_statements UNION ALL SELECT period FROM balance_sheets
+      UNION ALL SELECT period FROM cash_flow_statements UNION ALL SELECT period FROM financial_ratios
+      UNION ALL SELECT period FROM analyst_estimates UNION ALL SELECT period FROM earnings_transcripts)
+GROUP BY period
+"""
+
+# Reference SQL (DuckDB) for the first row per (symbol, date) of every staged table.
+DEDUP_FIRST_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, symbol, {d} AS date, min(ingest_seq) AS ingest_seq, "
+    f"count(*) AS rows FROM {t} GROUP BY symbol, {d}"
+    for t, d in [("income_statements", "date"), ("balance_sheets", "date"),
+                 ("cash_flow_statements", "date"), ("financial_ratios", "date"),
+                 ("analyst_estimates", "date"), ("enterprise_values", "date"),
+                 ("discounted_cash_flow",
+                  "coalesce(date, make_date(TRY_CAST(year AS INTEGER), 12, 31))"),
+                 ("earnings_transcripts", "date"), ("company_news", "date")])
+
+# Reference SQL (DuckDB) for the row counts of every table.
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ["income_statements", "balance_sheets", "cash_flow_statements", "financial_ratios",
+              "analyst_estimates", "enterprise_values", "discounted_cash_flow",
+              "earnings_transcripts", "company_news", "price_target_news", "stock_peers",
+              "api_responses"])
+
+# Reference SQL (DuckDB) for the fiscal periods missing from statement tables.
+COVERAGE_GAPS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, s.symbol, y.fiscalyear, p.period
+        FROM (SELECT DISTINCT symbol FROM {t}) s
+        CROSS JOIN (SELECT CAST(range AS INTEGER) AS fiscalyear FROM range(2020, 2026)) y
+        CROSS JOIN (VALUES ('Q1'), ('Q2'), ('Q3'), ('Q4'), ('FY')) p(period)
+        WHERE NOT EXISTS (SELECT 1 FROM {t} x WHERE x.symbol = s.symbol
+                          AND x.fiscalyear = y.fiscalyear AND x.period = p.period)"""
+    for t in ["income_statements", "balance_sheets", "cash_flow_statements"])

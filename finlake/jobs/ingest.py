@@ -12,7 +12,7 @@ from finlake.operators import requests as plan
 from finlake.operators import staging
 from finlake.operators.keys import anti_join_keys
 from finlake.operators.store import metric_rows
-from finlake.schemas import (FEED_TABLES, STORE_DDL, TABLE_DDL, struct_of, table_schema)
+from finlake.schemas import FEED_TABLES, STORE_DDL, TABLE_DDL, ddl_columns, table_schema
 from finlake.session import ensure_semantics, work_dir
 from finlake.sources import files
 from finlake.sources.responses import json_records as records_of
@@ -108,8 +108,7 @@ def master_preview(spark: SparkSession, base: str, rows: int = 100,
     return first.select("ingest_seq", *lead, *rest[:extra_columns])
 
 
-INCOME_COLUMNS = [f.name for f in struct_of(TABLE_DDL["income_statements"]).fields
-                  if f.name != "ingest_seq"]
+INCOME_COLUMNS = [c for c in ddl_columns(TABLE_DDL["income_statements"]) if c != "ingest_seq"]
 
 
 def staged_income(responses: DataFrame) -> DataFrame:

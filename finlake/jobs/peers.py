@@ -110,3 +110,66 @@ def refresh_peers_replace(spark: SparkSession, base: str) -> DataFrame:
     return written
 
 
+
+
+# Reference SQL (DuckDB) for the peer comparison over the same tables.
+PEER_COMPARISON_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC NULLS LAST, ingest_seq) AS rn
+  FROM financial_ratios),
+i AS (
+  SELECT symbol, revenue,
+         row_number() OVER (PARTITION BY symbol ORDER BY date DESC NULLS LAST, ingest_seq) AS rn
+  FROM income_statements)
+SELECT e.symbol, e.peer_symbol, e.company_name, r.date,
+       (CASE WHEN lower(CAST(r.grossprofitmargin AS VARCHAR)) = 'nan' THEN NULL ELSE r.grossprofitmargin END) AS grossprofitmargin,
+       (CASE WHEN lower(CAST(r.ebitmargin AS VARCHAR)) = 'nan' THEN NULL ELSE r.ebitmargin END) AS ebitmargin,
+       (CASE WHEN lower(CAST(r.ebitdamargin AS VARCHAR)) = 'nan' THEN NULL ELSE r.ebitdamargin END) AS ebitdamargin,
+       (CASE WHEN lower(CAST(r.operatingprofitmargin AS VARCHAR)) = 'nan' THEN NULL ELSE r.operatingprofitmargin END) AS operatingprofitmargin,
+       (CASE WHEN lower(CAST(r.pretaxprofitmargin AS VARCHAR)) = 'nan' THEN NULL ELSE r.pretaxprofitmargin END) AS pretaxprofitmargin,
+       (CASE WHEN lower(CAST(r.continuousoperationsprofitmargin AS VARCHAR)) = 'nan' THEN NULL ELSE r.continuousoperationsprofitmargin END) AS continuousoperationsprofitmargin,
+       (CASE WHEN lower(CAST(r.netprofitmargin AS VARCHAR)) = 'nan' THEN NULL ELSE r.netprofitmargin END) AS netprofitmargin,
+       (CASE WHEN lower(CAST(i.revenue AS VARCHAR)) = 'nan' THEN NULL ELSE i.revenue END) AS revenue
+FROM stock_peers e
+JOIN r ON r.symbol = e.peer_symbol AND r.rn = 1
+LEFT JOIN i ON i.symbol = e.peer_symbol AND i.rn = 1
+"""
+
+# Reference SQL (DuckDB) for the numbered peer list.
+PEER_LIST_SQL = """
+SELECT symbol, peer_symbol, company_name,
+       coalesce(strftime(updated_at, '%Y-%m-%d'), 'N/A') AS updated_text,
+       CAST(row_number() OVER (PARTITION BY symbol ORDER BY peer_symbol) AS INTEGER) AS position
+FROM stock_peers
+"""
+
+# Reference SQL (DuckDB) for the one-hop backfill plan.
+PEER_BACKFILL_SQL = """
+WITH p AS (SELECT DISTINCT peer_symbol FROM stock_peers
+           WHERE peer_symbol IS NOT NULL AND peer_symbol IS DISTINCT FROM symbol),
+g(feed, period) AS (VALUES ('income_statement', 'annual'), ('income_statement', 'quarter'),
+  ('balance_sheet_statement', 'annual'), ('balance_sheet_statement', 'quarter'),
+  ('cash_flow_statement', 'annual'), ('cash_flow_statement', 'quarter'),
+  ('ratios', 'annual'), ('ratios', 'quarter'))
+SELECT peer_symbol, feed, period, feed || '_' || peer_symbol || '_' || period AS request_key
+FROM p CROSS JOIN g
+"""
+
+# Reference SQL (DuckDB) for the net-margin ranks among peers.
+PEER_MARGIN_RANKS_SQL = """
+WITH r AS (
+  SELECT symbol, (CASE WHEN lower(CAST(netprofitmargin AS VARCHAR)) = 'nan' THEN NULL ELSE netprofitmargin END) AS margin,
+         row_number() OVER (PARTITION BY symbol ORDER BY date DESC NULLS LAST, ingest_seq) AS rn
+  FROM financial_ratios),
+m AS (SELECT symbol, margin FROM r WHERE rn = 1),
+src AS (SELECT DISTINCT symbol FROM stock_peers),
+members AS (SELECT DISTINCT symbol, peer_symbol AS member FROM stock_peers
+            WHERE peer_symbol IS NOT NULL
+            UNION SELECT symbol, symbol FROM src),
+own AS (SELECT s.symbol, m.margin AS own_margin FROM src s LEFT JOIN m ON m.symbol = s.symbol)
+SELECT o.symbol, o.own_margin, count(mm.margin) AS group_size,
+       CASE WHEN o.own_margin IS NULL THEN NULL
+            ELSE 1 + count(*) FILTER (WHERE mm.margin > o.own_margin) END AS margin_rank
+FROM own o JOIN members x ON x.symbol = o.symbol LEFT JOIN m mm ON mm.symbol = x.member
+GROUP BY o.symbol, o.own_margin
+"""

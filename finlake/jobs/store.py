@@ -132,3 +132,37 @@ def enrich_financial_metrics(spark: SparkSession, base: str) -> DataFrame:
                                 table(spark, base, "discounted_cash_flow"))
 
 
+
+
+# Reference SQL (DuckDB) for the distinct companies of the metric store.
+COMPANIES_SQL = """
+SELECT DISTINCT symbol FROM (
+  SELECT symbol FROM income_statements UNION ALL SELECT symbol FROM balance_sheets
+  UNION ALL SELECT symbol FROM cash_flow_statements UNION ALL SELECT symbol FROM financial_ratios
+  UNION ALL SELECT symbol FROM analyst_estimates UNION ALL SELECT symbol FROM enterprise_values
+  UNION ALL SELECT symbol FROM discounted_cash_flow)
+"""
+
+# Reference SQL (DuckDB) for the tiered enterprise-value lookup of income statements.
+TIERED_LOOKUP_SQL = """
+WITH p AS (
+  SELECT symbol, date FROM (
+    SELECT symbol, date, row_number() OVER (PARTITION BY symbol, date ORDER BY ingest_seq) AS rn
+    FROM income_statements WHERE date IS NOT NULL) WHERE rn = 1),
+j AS (
+  SELECT p.symbol, p.date, c.ingest_seq AS lookup_ingest_seq,
+         (CASE WHEN lower(CAST(c.enterprisevalue AS VARCHAR)) = 'nan' THEN NULL ELSE c.enterprisevalue END) AS enterprisevalue,
+         (CASE WHEN lower(CAST(c.addtotaldebt AS VARCHAR)) = 'nan' THEN NULL ELSE c.addtotaldebt END) AS addtotaldebt,
+         (CASE WHEN lower(CAST(c.marketcapitalization AS VARCHAR)) = 'nan' THEN NULL ELSE c.marketcapitalization END) AS marketcapitalization,
+         (CASE WHEN lower(CAST(c.numberofshares AS VARCHAR)) = 'nan' THEN NULL ELSE c.numberofshares END) AS numberofshares,
+         CASE WHEN c.date IS NULL THEN 3 WHEN c.date = p.date THEN 0
+              WHEN date_trunc('month', c.date) = date_trunc('month', p.date) THEN 1 ELSE 2 END
+           AS tier_no
+  FROM p LEFT JOIN enterprise_values c
+    ON c.symbol = p.symbol AND c.date IS NOT NULL AND year(c.date) = year(p.date)),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol, date
+                                   ORDER BY tier_no, lookup_ingest_seq) AS rn FROM j)
+SELECT symbol, date, ['day', 'month', 'year', 'none'][tier_no + 1] AS tier, lookup_ingest_seq,
+       enterprisevalue, addtotaldebt, marketcapitalization, numberofshares
+FROM r WHERE rn = 1
+"""

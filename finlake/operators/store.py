@@ -19,11 +19,12 @@ from pyspark.sql import types as T
 
 from finlake.functions.columns import fiscal_quarter, year_end
 from finlake.operators.keys import anti_join_keys, first_per_key
-from finlake.schemas import NUMERIC_FEEDS, TEXT_FEEDS, struct_of, FINANCIAL_METRICS_DDL, TEXT_METRICS_DDL
+from finlake.schemas import (FINANCIAL_METRICS_DDL, NUMERIC_FEEDS, TEXT_FEEDS, TEXT_METRICS_DDL,
+                             ddl_columns, struct_of)
 
 STORE_KEY = ("symbol", "date", "metric_type")
-FINANCIAL_COLUMNS = [f.name for f in struct_of(FINANCIAL_METRICS_DDL).fields]
-TEXT_COLUMNS = [f.name for f in struct_of(TEXT_METRICS_DDL).fields]
+FINANCIAL_COLUMNS = ddl_columns(FINANCIAL_METRICS_DDL)
+TEXT_COLUMNS = ddl_columns(TEXT_METRICS_DDL)
 
 
 def _or_null(df: DataFrame, name: str, dtype: str) -> Column:
@@ -144,7 +145,7 @@ def fold_text_metrics(tables: Mapping[str, DataFrame], run_date: dt.date) -> Dat
 
 def read_store(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """A store written by :func:`append_new_keys`; empty with its schema if not written yet."""
-    columns = [f.name for f in struct_of(ddl).fields]
+    columns = ddl_columns(ddl)
     try:
         return spark.read.parquet(path).select(*columns)
     except AnalysisException as exc:

@@ -170,6 +170,22 @@ FEED_TABLES: tuple[str, ...] = tuple(t for t, _ in NUMERIC_FEEDS) + tuple(t for
 ALL_TABLES: tuple[str, ...] = FEED_TABLES + ("stock_peers", "api_responses")
 
 
+def ddl_columns(ddl: str) -> list[str]:
+    """Column names of a column-definition string, without needing a Spark session."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            part = ddl[start:i].strip()
+            if part:
+                names.append(part.split()[0])
+            start = i + 1
+    return names
+
+
 def struct_of(ddl: str) -> T.StructType:
     """Parse a column-definition string into a StructType."""
     return T.StructType.fromDDL(ddl)
