@@ -60,10 +60,12 @@ def tiered_lookup(probes: DataFrame, lookup: DataFrame, payload: Sequence[str],
     if extra:
         aggs.append(F.any_value(F.struct(*[F.col(c) for c in extra])).alias("_probe"))
     best = joined.groupBy(key, "_p_year", date_col).agg(*aggs)
-    names = F.array(*[F.lit(t) for t in TIER_NAMES])
+    tier_name = F.lit("none")
+    for number, name in reversed(list(enumerate(TIER_NAMES))):
+        tier_name = F.when(F.col("_best._tier") == number, F.lit(name)).otherwise(tier_name)
     out = [
         *[F.col(c) if c in (key, date_col) else F.col(f"_probe.{c}").alias(c) for c in probe_cols],
-        F.coalesce(F.element_at(names, F.col("_best._tier") + 1), F.lit("none")).alias("tier"),
+        tier_name.alias("tier"),
     ]
     if seq_name:
         out.append(F.col("_best._c_row._seq").alias(seq_name))

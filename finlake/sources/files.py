@@ -1,9 +1,9 @@
-"""File sources and sinks: CSV export and import, staged CSV folders, the raw JSON archive.
+r"""File sources and sinks: CSV export and import, staged CSV folders, the raw JSON archive.
 
 CSV is written so that reading it back gives the same values: RFC 4180 quoting (a quote
-inside a field is doubled), white space kept, nulls written as empty fields and empty
-strings as ``""``, doubles in their shortest exact form and timestamps to the
-microsecond.
+inside a field is doubled), white space kept, nulls written as ``\N`` and empty strings
+as ``""`` (so the two stay distinct; a text that is exactly ``\N`` reads back as null),
+doubles in their shortest exact form and timestamps to the microsecond.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ CSV_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    "nullValue": "\\N",
 }
 
 
