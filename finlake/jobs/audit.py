@@ -117,3 +117,23 @@ COVERAGE_GAPS_SQL = " UNION ALL ".join(
         WHERE NOT EXISTS (SELECT 1 FROM {t} x WHERE x.symbol = s.symbol
                           AND x.fiscalyear = y.fiscalyear AND x.period = p.period)"""
     for t in ["income_statements", "balance_sheets", "cash_flow_statements"])
+
+
+def _restatement_sql(name: str) -> str:
+    from finlake.schemas import TABLE_DDL, ddl_types
+
+    measures = [c for c, kind in ddl_types(TABLE_DDL[name]).items() if kind == "DOUBLE"]
+    differs = " OR ".join(f"t.{m} IS DISTINCT FROM f.{m}" for m in measures)
+    return f"""
+SELECT '{name}' AS table_name, f.symbol, f.date, f.ingest_seq AS first_ingest_seq, f.n AS rows,
+       count(*) FILTER (WHERE t.ingest_seq <> f.ingest_seq AND ({differs})) AS differing_rows
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY ingest_seq)
+                              AS rn,
+                            count(*) OVER (PARTITION BY symbol, date) AS n
+                     FROM {name} WHERE date IS NOT NULL) WHERE rn = 1 AND n >= 2) f
+JOIN {name} t ON t.symbol = f.symbol AND t.date = f.date
+GROUP BY f.symbol, f.date, f.ingest_seq, f.n"""
+
+
+# Reference SQL (DuckDB) for repeated statement keys and their differing later arrivals.
+RESTATEMENT_AUDIT_SQL = " UNION ALL ".join(_restatement_sql(t) for t in STATEMENT_TABLES)

@@ -186,6 +186,23 @@ def ddl_columns(ddl: str) -> list[str]:
     return names
 
 
+def ddl_types(ddl: str) -> dict[str, str]:
+    """Column name to type text of a column-definition string, without a Spark session."""
+    out, depth, start = {}, 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            part = ddl[start:i].strip()
+            if part:
+                name, _, kind = part.partition(" ")
+                out[name] = kind.strip().upper()
+            start = i + 1
+    return out
+
+
 def struct_of(ddl: str) -> T.StructType:
     """Parse a column-definition string into a StructType."""
     return T.StructType.fromDDL(ddl)
