@@ -186,20 +186,25 @@ def raw_json_archive(spark: SparkSession, base: str) -> DataFrame:
     return latest.select("request_key", "response_id", "batch_id", "feed", "symbol", "body")
 
 
-def append_tables(spark: SparkSession, staged: dict[str, DataFrame], target: str) -> DataFrame:
+def append_tables(spark: SparkSession, staged: dict[str, DataFrame], target: str,
+                  parallel_jobs: int = 4) -> DataFrame:
     """Append each staged table in full to the table of the same name under ``target``.
 
-    A failing table is reported with a null count and does not stop the others.
+    The appends are independent Spark jobs and run concurrently.  A failing table is
+    reported with a null count and does not stop the others.
     Output: ``table_name, rows_written`` (rows the target holds afterwards).
     """
-    report = []
-    for name, df in staged.items():
+    from concurrent.futures import ThreadPoolExecutor
+
+    def append(name: str) -> tuple[str, int | None]:
         try:
-            df.write.mode("append").parquet(table_path(target, name))
-            written = spark.read.parquet(table_path(target, name)).count()
-        except (AnalysisException, Exception):
-            written = None
-        report.append((name, written))
+            staged[name].write.mode("append").parquet(table_path(target, name))
+            return name, spark.read.parquet(table_path(target, name)).count()
+        except Exception:
+            return name, None
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        report = list(pool.map(append, staged))
     return spark.createDataFrame(report, "table_name STRING, rows_written BIGINT")
 
 
