@@ -166,3 +166,37 @@ SELECT symbol, date, ['day', 'month', 'year', 'none'][tier_no + 1] AS tier, look
        enterprisevalue, addtotaldebt, marketcapitalization, numberofshares
 FROM r WHERE rn = 1
 """
+
+
+def _points_sql(table_name: str, metric_type: str) -> str:
+    from finlake.schemas import TABLE_DDL, ddl_types
+
+    doubles = [c for c, kind in ddl_types(TABLE_DDL[table_name]).items() if kind == "DOUBLE"]
+    day = "date"
+    if table_name == "discounted_cash_flow":
+        day = "coalesce(date, make_date(TRY_CAST(year AS INTEGER), 12, 31))"
+    cols = ", ".join(doubles)
+    return f"""
+SELECT symbol, date, '{metric_type}' AS metric_type, metric, value FROM (
+  UNPIVOT (SELECT symbol, date, {cols} FROM (
+             SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY ingest_seq) AS rn
+             FROM (SELECT * EXCLUDE (date), {day} AS date FROM {table_name})) WHERE rn = 1)
+  ON {cols} INTO NAME metric VALUE value)
+WHERE lower(CAST(value AS VARCHAR)) <> 'nan'"""
+
+
+# Reference SQL (DuckDB) for the metric store unpivoted into one row per metric value.
+METRIC_POINTS_SQL = " UNION ALL ".join(_points_sql(t, mt) for t, mt in NUMERIC_FEEDS)
+
+# Reference SQL (DuckDB) for the latest value of every metric.
+LATEST_SNAPSHOT_SQL = f"""
+WITH p AS ({METRIC_POINTS_SQL})
+SELECT symbol, metric_type, metric, max(date) AS date, arg_max(value, date) AS value
+FROM p WHERE date IS NOT NULL GROUP BY symbol, metric_type, metric
+"""
+
+# Reference SQL (DuckDB) for the metric names per metric type.
+METRIC_NAMES_SQL = f"""
+WITH p AS ({METRIC_POINTS_SQL})
+SELECT metric_type, metric, count(*) AS rows FROM p GROUP BY metric_type, metric
+"""
