@@ -82,3 +82,12 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, by: str, salts: in
     shares = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     return (rows.withColumn("_share", share)
             .join(lookup.withColumn("_share", shares), [key, "_share"], "left").drop("_share"))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, by: str,
+                broadcast_rows: int = 100_000) -> DataFrame:
+    """Left join to a lookup with unique keys: broadcast if it is counted as small, and
+    otherwise dealt out as in ``spread_join``."""
+    if lookup.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return rows.join(F.broadcast(lookup), key, "left")
+    return spread_join(rows, lookup, key, by)
