@@ -39,9 +39,12 @@ def _few(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.limit(_FEW + 1).count() <= _FEW else df
 
 
-def _keys(edits: int, probe: bool) -> Column:
-    """Hashes under which a line is indexed, or those it asks for as the longer of two."""
-    keys = []
+def _keys(edits: int, probe: bool) -> tuple[Column, list[int]]:
+    """Hashes under which a line is indexed, or those it asks for as the longer of two.
+
+    Also returns at which places of the second list the first one stands.
+    """
+    keys, own = [], []
     for shorter in range(edits + 1 if probe else 1):
         length = F.col("length") - shorter
         for i in range(edits + 1):
@@ -49,9 +52,11 @@ def _keys(edits: int, probe: bool) -> Column:
             # Edits before a segment move it; those left for behind it must make up the rest.
             least, most = max(-i, shorter - edits + i), min(i, shorter + edits - i)
             for moved in range(least, most + 1) if probe else (0,):
+                if not shorter and not moved:
+                    own.append(len(keys))
                 keys.append(F.xxhash64(length, F.lit(i), F.substring(
                     "line", start + (1 + moved), end - start)))
-    return F.array(*keys)
+    return F.array(*keys), own
 
 
 def _let(value: Column, body) -> Column:
@@ -115,25 +120,37 @@ def within(a: Column, b: Column, edits: int = EDITS) -> Column:
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs of different lines within ``edits`` edits: ``doc_id, pos`` of the later line.
+    """``doc_id, pos`` of the lines that are within ``edits`` edits of an earlier line.
 
-    ``lines`` has ``doc_id, pos, line`` with no line twice.
+    ``lines`` has ``doc_id, pos, line`` with no line twice.  Lines that share a segment are first
+    held against the earliest one indexed under it.  Only those that this does not settle are held
+    against all earlier ones, so many variants of one line do not form all their pairs.
     """
-    hashed = lines.select("line", F.char_length("line").alias("length"), F.xxhash64("line").alias("id"))
-    index = hashed.select(F.col("id").alias("a"), F.explode(_keys(edits, False)).alias("key"))
-    probes = hashed.select(F.col("id").alias("b"), F.explode(_keys(edits, True)).alias("key"))
-    pairs = materialize(index.join(probes, "key").filter("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    tasks = max(1, math.ceil(pairs.count() / _PAIRS_PER_TASK))
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = materialize(lines.withColumn("id", F.xxhash64("line")).join(_few(asked), "id"),
-                        "paired-lines")
-    side = lambda name: texts.select(F.col("id").alias(name), F.struct("doc_id", "pos", "line")
-                                     .alias(f"of_{name}"))
-    place = lambda name: F.struct(f"{name}.doc_id", f"{name}.pos")
-    return (pairs.repartition(tasks, "a", "b").join(side("a"), "a").join(side("b"), "b")
-            .filter(within(F.col("of_a.line"), F.col("of_b.line"), edits))
-            .select(F.greatest(place("of_a"), place("of_b")).alias("later")).select("later.*").distinct())
+    placed = lines.select("line", F.char_length("line").alias("length"),
+                          F.struct("doc_id", "pos").alias("at"))
+    indexed, (asked, own) = _keys(edits, False)[0], _keys(edits, True)
+    lead = (placed.select("at", F.explode(indexed).alias("key")).groupBy("key")
+            .agg(F.min("at").alias("a")))
+    probes = placed.select(F.col("at").alias("b"), F.posexplode(asked).alias("n", "key"))
+    meet = materialize(lead.join(probes, "key").filter("a <> b").select(
+        "key", "a", "b", F.col("n").isin(own).alias("indexed")), "shared-segments")
+    met = meet.select(F.explode(F.array("a", "b")).alias("at")).distinct()
+    texts = materialize(placed.select("at", "line").join(_few(met), "at"), "compared-lines")
+
+    def later_of(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                            .distinct(), "line-pairs")
+        tasks = max(1, math.ceil(pairs.count() / _PAIRS_PER_TASK))
+        side = lambda name: texts.select(F.col("at").alias(name), F.col("line").alias(f"of_{name}"))
+        return materialize(
+            pairs.repartition(tasks, "a", "b").join(side("a"), "a").join(side("b"), "b")
+            .filter(within(F.col("of_a"), F.col("of_b"), edits)).select("b").distinct(), "later-lines")
+
+    settled = later_of(meet)
+    rest = meet.join(_few(settled), "b", "left_anti").select("key", "b", "indexed")
+    earlier = meet.select("key", F.col("b").alias("a"), F.col("indexed").alias("too"))
+    found = later_of(rest.join(earlier, "key").filter("a < b and (indexed or too)"))
+    return settled.unionByName(found).select("b.*").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
