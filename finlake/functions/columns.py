@@ -29,6 +29,12 @@ def nan_to_null(c: ColumnLike) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def plain_number(text: str | Column) -> Column:
+    """A decimal number written as text, as DOUBLE; null for anything else, such as 'NaN' or '12d'."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))
+
+
 def fiscal_quarter(period: ColumnLike) -> Column:
     """The single digit right after a leading capital 'Q' ('Q3' -> 3, 'Q10' -> 1), else null."""
     return F.regexp_extract(col(period), r"^Q([0-9])", 1).try_cast("int")

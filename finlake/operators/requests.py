@@ -18,7 +18,8 @@ def select_symbols(spark: SparkSession, default_symbols: DataFrame, symbols: str
     ``default_symbols`` in binary order.  Output: ``symbol, pos``."""
     if symbols is not None and any(p.strip() for p in symbols.split(",")):
         listed = spark.range(1).select(
-            F.filter(F.transform(F.split(F.lit(symbols), ","), F.trim),
+            F.filter(F.transform(F.split(F.lit(symbols), ","),
+                                 lambda x: F.regexp_replace(x, r"^\s+|\s+$", "")),
                      lambda x: x != "").alias("_parts"))
         parts = listed.select(F.posexplode("_parts").alias("pos", "symbol"))
         return parts.groupBy("symbol").agg(F.min("pos").cast("int").alias("pos"))

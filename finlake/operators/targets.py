@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions.columns import (bullish, day_text_or_na, fixed_text, nan_to_null,
-                                       parse_utc_timestamp, text_or_na)
+                                       parse_utc_timestamp, plain_number, text_or_na)
 from finlake.operators.keys import anti_join_keys, first_per_key_counted, rank_in_group
 
 TARGET_KEY = ("symbol", "published_date", "analyst_key", "price_target")
@@ -40,9 +40,9 @@ def parse_price_targets(records: DataFrame) -> DataFrame:
         rec.getItem("newsURL").alias("news_url"),
         rec.getItem("newsTitle").alias("news_title"),
         F.coalesce(rec.getItem("analystName"), F.lit("")).alias("analyst_name"),
-        rec.getItem("priceTarget").try_cast("double").alias("price_target"),
-        rec.getItem("adjPriceTarget").try_cast("double").alias("adj_price_target"),
-        rec.getItem("priceWhenPosted").try_cast("double").alias("price_when_posted"),
+        plain_number(rec.getItem("priceTarget")).alias("price_target"),
+        plain_number(rec.getItem("adjPriceTarget")).alias("adj_price_target"),
+        plain_number(rec.getItem("priceWhenPosted")).alias("price_when_posted"),
         rec.getItem("newsPublisher").alias("news_publisher"),
         F.when(F.map_contains_key(rec, F.lit("newsBaseURL")), rec.getItem("newsBaseURL"))
         .otherwise(F.lit("")).alias("news_base_url"),

@@ -28,13 +28,19 @@ _NUMBER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
 def parsed_body(body: Column) -> Column:
-    """The body as VARIANT, null when it is null or not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as VARIANT, null when it is null or not valid JSON.
+
+    The parser ignores text after a value.  Such text breaks the body up when it stands inside
+    an array or an object, so a valid body parses inside both.
+    """
+    inside = [F.try_parse_json(F.concat(F.lit(a), body, F.lit(b))).isNotNull()
+              for a, b in (("[", "]"), ('{"b":', "}"))]
+    return F.when(inside[0] & inside[1], F.try_parse_json(body))
 
 
 def body_kind(body: Column) -> Column:
     """'array', 'object', 'scalar' or 'malformed' (null or unparseable) for a body text."""
-    doc = F.try_parse_json(body)
+    doc = parsed_body(body)
     return (
         F.when(doc.isNull(), F.lit("malformed"))
         .when(body.rlike(r"^\s*\["), F.lit("array"))
@@ -45,7 +51,7 @@ def body_kind(body: Column) -> Column:
 
 def _elements(body: Column) -> Column:
     """The body's top-level items as ARRAY<VARIANT>: the array's elements or the lone object."""
-    doc = F.try_parse_json(body)
+    doc = parsed_body(body)
     return (
         F.when(body.rlike(r"^\s*\["), F.try_variant_get(doc, "$", "array<variant>"))
         .when(body.rlike(r"^\s*\{") & doc.isNotNull(), F.array(doc))
@@ -89,14 +95,18 @@ def response_records(responses: DataFrame, feeds: list[str] | tuple[str, ...] |
     flag_names = tuple(dict.fromkeys((*STAMPED_FIELDS, *flag_keys)))
     flags = [F.coalesce(F.exists("_maps", _holds(key)), F.lit(False)).alias(f"has_{key}")
              for key in flag_names]
-    cols = [*keep, *flags, F.posexplode("_items").alias("pos", "_item")]
-    exploded = items.select(*cols, "_maps")
-    exploded = exploded.withColumn("record", F.element_at("_maps", F.col("pos") + 1))
-    exploded = exploded.filter(F.col("record").isNotNull() & (F.size("record") > 0))
+    # The flags are settled per response first, so that no record carries the whole response along.
+    parts = F.arrays_zip(F.col("_maps").alias("record"), F.col("_items").alias("item")) if (
+        with_numbers) else F.transform("_maps", lambda m: F.struct(m.alias("record")))
+    flagged = items.select(*keep, *flags, parts.alias("_parts"))
+    exploded = flagged.select(*keep, *[f"has_{k}" for k in flag_names],
+                              F.posexplode("_parts").alias("pos", "_part"))
+    exploded = exploded.select("*", "_part.*").filter(
+        F.col("record").isNotNull() & (F.size("record") > 0))
     out = [*keep, F.col("pos").cast("int").alias("pos"), "record",
            *[f"has_{k}" for k in flag_names]]
     if with_numbers:
-        typed = F.try_variant_get(F.col("_item"), "$", "map<string,variant>")
+        typed = F.try_variant_get(F.col("item"), "$", "map<string,variant>")
         numbers = F.transform_values(
             F.map_filter(typed, lambda k, v: F.schema_of_variant(v).rlike(_NUMBER_KIND)),
             lambda k, v: F.try_variant_get(v, "$", "double"),
