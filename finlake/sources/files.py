@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finlake.sources.responses import parsed_body
 from finlake.schemas import FINANCIAL_METRICS_DDL, struct_of
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -131,13 +132,13 @@ ARCHIVE_COLUMNS = ("request_key", "response_id", "batch_id", "feed", "symbol", "
 
 def archivable(responses: DataFrame) -> DataFrame:
     """Responses worth archiving: status 200 and a body that parses as JSON and is a
-    non-empty array, a non-empty object or a scalar other than 0, false and ''."""
-    doc = F.try_parse_json("body")
+    non-empty array, a non-empty object or a scalar other than null, 0, false and ''."""
+    doc = parsed_body(F.col("body"))
     kind = F.schema_of_variant(doc)
     empty_array = kind.startswith("ARRAY") & (
         F.size(F.try_variant_get(doc, "$", "array<variant>")) == 0)
     empty_object = kind == "OBJECT<>"
-    empty_text = (kind == "STRING") & (F.try_variant_get(doc, "$", "string") == F.lit(""))
+    empty_text = (kind == "VOID") | (kind == "STRING") & (F.try_variant_get(doc, "$", "string") == F.lit(""))
     false_value = (kind == "BOOLEAN") & ~F.try_variant_get(doc, "$", "boolean")
     zero = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)") & (
         F.try_variant_get(doc, "$", "double") == F.lit(0.0))

@@ -116,16 +116,14 @@ def fetch_responses(requests: DataFrame, transport, partitions: int = 8,
     return spread.mapInPandas(fetch, RESPONSE_DDL)
 
 
-def as_archive_rows(responses: DataFrame, batch_id: int) -> DataFrame:
+def as_archive_rows(responses: DataFrame, batch_id: int, first_id: int = 0) -> DataFrame:
     """Fetched responses shaped like the response archive.
 
-    ``response_id`` is the batch number in the high bits and Spark's per-partition row id
-    below (unique while a batch has fewer than 512 fetch tasks); later batches therefore
-    number after earlier ones.  Ids are assigned when the batch is written, once.
+    Response ids start at ``first_id``, which should follow the last one stored, and have gaps.
+    They are assigned when the batch is written, once.
     """
     return responses.select(
-        (F.lit(batch_id).cast("bigint") * F.lit(1 << 42)
-         + F.monotonically_increasing_id()).alias("response_id"),
+        (F.lit(first_id).cast("bigint") + F.monotonically_increasing_id()).alias("response_id"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         "feed", "symbol", "year", "quarter", "period", "request_key", "status", "body", "error",
         "fetched_at")

@@ -10,7 +10,7 @@ from finlake.jobs.common import RUN_DATE
 from finlake.operators.requests import select_symbols
 from finlake.operators.store import fold_financial_metrics, fold_text_metrics
 from finlake.operators.targets import parse_price_targets
-from finlake.plans.refresh import reload_staged
+from finlake.plans.refresh import full_refresh, reload_staged
 from finlake.schemas import NUMERIC_FEEDS, TEXT_FEEDS
 from finlake.session import checkpoint_root
 from finlake.sources.responses import response_records, stamp_metadata
@@ -66,3 +66,26 @@ def test_reloaded_tables_fold_into_the_same_stores(spark, folder, request):
             for c, t in df.dtypes))).alias("row"))
         assert text(stored).exceptAll(text(expected)).count() == 0
         assert text(expected).exceptAll(text(stored)).count() == 0
+
+
+def canned(feed, params):
+    """Answers of an invented service: one statement a year, one price target, nothing else."""
+    if feed == "income_statement":
+        return 200, json.dumps([{"date": f"{params['year']}-12-31", "revenue": 5.0}]), None
+    if feed == "price_target_news":
+        return 200, json.dumps([{"symbol": "ABC", "publishedDate": "2024-05-01T10:00:00.000Z",
+                                 "priceTarget": 12.0, "priceWhenPosted": 10.0}]), None
+    return 200, "null", None
+
+
+def test_a_second_full_run_changes_nothing(spark):
+    root = f"{checkpoint_root(spark)}/refresh-{uuid.uuid4().hex}"
+    symbols = spark.createDataFrame([("ABC",)], "symbol string")
+    counts = [{r[0]: r[1] for r in full_refresh(
+        spark, symbols, canned, f"{root}/warehouse", f"{root}/archive", batch, partitions=2,
+        rate_per_task=1e6).collect()} for batch in (1, 1000)]
+    assert counts[0] == counts[1]
+    assert counts[0]["price_target_news"] == 1 and counts[0]["income_statements"] > 1
+    kept = spark.read.json(f"{root}/archive")
+    assert kept.count() == kept.select("request_key").distinct().count()
+    assert kept.filter("body = 'null'").count() == 0
