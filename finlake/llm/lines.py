@@ -119,12 +119,25 @@ def within(a: Column, b: Column, edits: int = EDITS) -> Column:
         F.struct(a.alias("a"), b.alias("b")), _differing), lambda pair: _let(_differing(pair), reached))
 
 
+def _letter_pairs(line: Column) -> Column:
+    """Which of 64 classes of neighbouring letters occur an odd number of times, as bits.
+
+    One edit changes at most four of the bits, so lines that differ in more are further apart.
+    """
+    one = F.lit(1).cast("long")
+    return _let(F.split(line, ""), lambda letters: F.aggregate(
+        F.transform(letters, lambda x, i: F.call_function("shiftleft", one, F.pmod(
+            F.xxhash64(x, F.get(letters, i + 1)), F.lit(64)).cast("int"))),
+        F.lit(0).cast("long"), lambda bits, bit: bits.bitwiseXOR(bit)))
+
+
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """``doc_id, pos`` of the lines that are within ``edits`` edits of an earlier line.
 
     ``lines`` has ``doc_id, pos, line`` with no line twice.  Lines that share a segment are first
     held against the earliest one indexed under it.  Only those that this does not settle are held
-    against all earlier ones, so many variants of one line do not form all their pairs.
+    against all earlier ones whose letter pairs are alike, so many variants of one line do not form
+    all their pairs.
     """
     placed = lines.select("line", F.char_length("line").alias("length"),
                           F.struct("doc_id", "pos").alias("at"))
@@ -147,9 +160,13 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
             .filter(within(F.col("of_a"), F.col("of_b"), edits)).select("b").distinct(), "later-lines")
 
     settled = later_of(meet)
-    rest = meet.join(_few(settled), "b", "left_anti").select("key", "b", "indexed")
-    earlier = meet.select("key", F.col("b").alias("a"), F.col("indexed").alias("too"))
-    found = later_of(rest.join(earlier, "key").filter("a < b and (indexed or too)"))
+    letters = texts.select(F.col("at").alias("b"), _letter_pairs(F.col("line")).alias("letters"))
+    lines_met = materialize(meet.select("key", "b", "indexed").join(letters, "b"), "letter-pairs")
+    rest = lines_met.join(_few(settled), "b", "left_anti")
+    earlier = lines_met.select("key", *(F.col(c).alias(f"{c}_a") for c in ("b", "indexed", "letters")))
+    found = later_of(rest.join(earlier, "key").filter("b_a < b and (indexed or indexed_a)").filter(
+        F.bit_count(F.col("letters").bitwiseXOR(F.col("letters_a"))) <= 4 * edits)
+        .select(F.col("b_a").alias("a"), "b"))
     return settled.unionByName(found).select("b.*").distinct()
 
 
