@@ -64,7 +64,7 @@ def rule_failed() -> Column:
     """The base rule, or one symbol per ten words, repeated lines, or odd word lengths."""
     return (base_failed() | (F.col("n_symbols") * 10 > F.col("n_words"))
             | (F.col("n_dup_lines") > 10) & (F.col("n_dup_lines") * 30 > F.col("n_words"))
-            | ~(F.col("word_chars") / F.col("n_words")).between(2, 15))
+            | ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words")))
 
 
 def rejected_hosts(measured: DataFrame, limit: float = HOST_LIMIT) -> DataFrame:
