@@ -9,19 +9,12 @@ from finlake.functions.columns import fiscal_quarter as quarter_of
 from finlake.jobs.common import table
 from finlake.operators import audit
 from finlake.schemas import ALL_TABLES, NUMERIC_FEEDS, STATEMENT_TABLES, TEXT_FEEDS
-from finlake.sources.tables import table_path
+from finlake.sources.tables import read_if_stored, table_path
 
 
 def _existing(spark: SparkSession, base: str, names) -> dict[str, DataFrame]:
-    from pyspark.errors import AnalysisException
-
-    found = {}
-    for name in names:
-        try:
-            found[name] = spark.read.parquet(table_path(base, name))
-        except AnalysisException:
-            continue
-    return found
+    found = {name: read_if_stored(spark, table_path(base, name)) for name in names}
+    return {name: df for name, df in found.items() if df is not None}
 
 
 def table_counts(spark: SparkSession, base: str) -> DataFrame:

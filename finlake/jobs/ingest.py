@@ -3,7 +3,6 @@ response archive; functions of (spark, tables folder)."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from finlake.sources import files
 from finlake.sources.responses import json_records as records_of
 from finlake.sources.responses import response_records
 from finlake.sources.responses import stamp_metadata as stamp
-from finlake.sources.tables import table_path
+from finlake.sources.tables import read_if_stored, table_path
 
 
 def select_symbols(spark: SparkSession, base: str, symbols: str | None = None,
@@ -228,12 +227,9 @@ def declare_tables(spark: SparkSession, base: str) -> DataFrame:
     report = []
     for name in (*FEED_TABLES, "stock_peers", "api_responses", *STORE_DDL):
         path = table_path(base, name)
-        try:
-            spark.read.parquet(path).schema
-            created = False
-        except AnalysisException:
+        created = read_if_stored(spark, path) is None
+        if created:
             spark.createDataFrame([], table_schema(name)).write.mode("errorifexists").parquet(path)
-            created = True
         report.append((name, path, created))
     return spark.createDataFrame(report, "table_name STRING, path STRING, created BOOLEAN")
 

@@ -18,14 +18,20 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one stored table; a missing table gives an empty frame of its schema."""
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None if nothing is stored there; other errors are raised."""
     try:
-        return spark.read.parquet(table_path(base, name))
+        return spark.read.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-        return empty_table(spark, name)
+        return None
+
+
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one stored table; a missing table gives an empty frame of its schema."""
+    stored = read_if_stored(spark, table_path(base, name))
+    return empty_table(spark, name) if stored is None else stored
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
