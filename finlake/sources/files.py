@@ -2,18 +2,19 @@ r"""File sources and sinks: CSV export and import, staged CSV folders, the raw J
 
 CSV is written so that reading it back gives the same values: RFC 4180 quoting (a quote
 inside a field is doubled), white space kept, nulls written as ``\N`` and empty strings
-as ``""`` (so the two stay distinct; a text that is exactly ``\N`` reads back as null),
+as ``""`` (so the two stay distinct),
 doubles in their shortest exact form and timestamps to the microsecond.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finlake.sources.responses import parsed_body
 from finlake.schemas import FINANCIAL_METRICS_DDL, struct_of
+from finlake.session import work_dir
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -32,14 +33,30 @@ CSV_OPTIONS = {
 }
 
 
+def csv_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer of CSV files with a header line; the caller chooses mode and folder.
+
+    A text of backslashes and an ``N`` gets one more backslash, so that none reads as null.
+    """
+    marked = [F.regexp_replace(f.name, r"^(\\+N)\z", r"\\$1").alias(f.name)
+              if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields]
+    return df.select(*marked).write.format("csv").options(**CSV_OPTIONS)
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, r"^\\(\\+N)\z", "$1")
+
+
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Write a frame as CSV files with a header line, replacing whatever the folder held."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    """Write a frame as CSV files into a new folder; one that exists is an error."""
+    csv_writer(df).save(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read CSV files written by :func:`write_csv` with a known schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(folder)
+    rows = spark.read.options(**CSV_OPTIONS).schema(schema).csv(folder)
+    return rows.select(*(_unmarked(F.col(f.name)).alias(f.name) if isinstance(
+        f.dataType, T.StringType) else F.col(f.name) for f in schema.fields))
 
 
 def export_metric_store_csv(store: DataFrame, folder: str) -> None:
@@ -66,48 +83,58 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
     """Paths and sizes of the files in a folder matching ``pattern`` (contents not read)."""
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
                .option("recursiveFileLookup", "true").load(folder))
-    return listing.select("path", "length")
+    return listing.select(F.col("_metadata.file_path").alias("path"), "length")
+
+
+def _headers(spark: SparkSession, folder: str, options: dict[str, str]) -> DataFrame:
+    """``path`` and column ``names`` of every CSV file in a folder that has a first row.
+
+    The files are read as one column, so the parser hands over the text of wider rows.
+    """
+    rows = (spark.read.options(**{**options, "header": "false", "columnPruning": "false",
+                                  "columnNameOfCorruptRecord": "_text"})
+            .schema("_cell string, _text string").csv(folder))
+    first = rows.select(
+        F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("line"),
+        F.struct("_cell", "_text").alias("row")).groupBy("path").agg(F.min_by("row", "line").alias("row"))
+    cells = F.split(F.col("row._text"), r',(?=(?:[^"]*"[^"]*")*[^"]*\z)', -1)
+    plain = F.transform(cells, lambda c: F.when(c.startswith('"'), F.replace(
+        F.regexp_replace(c, r'(?s)^"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))).otherwise(c))
+    return first.select("path", F.coalesce(plain, F.array("row._cell")).alias("names"))
 
 
 def scan_csv_folder(spark: SparkSession, folder: str, schema: T.StructType,
-                    source_column: str | None = "data_source",
-                    max_columns: int | None = None) -> tuple[DataFrame, DataFrame]:
+                    source_column: str | None = "data_source") -> tuple[DataFrame, DataFrame]:
     """Read a folder of CSV files, each with its own header, aligning columns by name.
 
-    Every file is read in one pass as positional text columns (multi-line CSV files are
-    not split, so a file is read in order by one task); the first row of each file is
-    its header, and each data row is mapped to names through its own file's header, so
-    any number of different layouts costs one scan.  Values are cast to
-    ``schema``; a value that does not fit its type becomes null.  Where a file has no
+    One pass finds the header of every file; a second reads the data rows as positional text
+    columns, as many as the widest header has, and takes each value from the place that its
+    file's header gives.  Multi-line CSV files are not split, so one task reads a file.  Of
+    columns with the same name the first counts, and those without a name are ignored.  Values
+    are cast to ``schema``; a value that does not fit its type becomes null.  Where a file has no
     ``source_column`` it takes the file name without ``.csv``.
 
-    Returns ``(rows, skipped)``: the aligned rows, and the files that gave no header
-    (unreadable or empty), with their path.
+    Returns ``(rows, skipped)``: the aligned rows, and the paths of files that gave no header
+    (unreadable or without a row).  Spark does not list files of no bytes at all.
     """
-    files = list_files(spark, folder)
-    width = max_columns or max(len(schema.fields) * 2, 64)
-    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    opts = {**CSV_OPTIONS, "header": "false", "mode": "PERMISSIVE",
-            "ignoreCorruptFiles": "true", "pathGlobFilter": "*.csv",
-            "recursiveFileLookup": "true"}
-    raw = spark.read.options(**opts).schema(positional).csv(folder)
-    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    raw = raw.select(F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_name").alias("file_name"),
-                     F.monotonically_increasing_id().alias("_line"), cells.alias("_cells"))
-    per_file = Window.partitionBy("path")
-    data = (raw.withColumn("_header_line", F.min("_line").over(per_file))
-            .withColumn("_names", F.min_by("_cells", "_line").over(per_file)))
-    headers = data.filter(F.col("_line") == F.col("_header_line")).select("path")
-    data = data.filter(F.col("_line") != F.col("_header_line"))
-    names = F.filter("_names", lambda x: x.isNotNull())
-    values = F.slice("_cells", 1, F.size(names))
-    data = data.withColumn("_row", F.map_from_arrays(names, values))
+    options = {**CSV_OPTIONS, "mode": "PERMISSIVE", "ignoreCorruptFiles": "true",
+               "pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+    place = lambda name: (F.array_position("names", name) - 1).cast("int").alias(name)
+    path = work_dir(spark, "csv_headers")
+    _headers(spark, folder, options).select(
+        "path", F.size("names").alias("width"),
+        F.struct(*(place(f.name) for f in schema.fields)).alias("places")).write.parquet(path)
+    headers = spark.read.parquet(path)
+    width = headers.agg(F.max("width")).first()[0] or 1
+    positional = ", ".join(f"_c{i} string" for i in range(width))
+    rows = spark.read.options(**options).schema(positional).csv(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"),
+        F.array(*(f"_c{i}" for i in range(width))).alias("cells")).join(headers, "path")
     out = []
     for f in schema.fields:
-        text = F.col("_row").getItem(f.name)
+        text = F.get("cells", F.col(f"places.{f.name}"))
         if isinstance(f.dataType, T.StringType):
-            value = text
+            value = _unmarked(text)
         elif isinstance(f.dataType, T.DateType):
             value = F.try_to_date(text, "yyyy-MM-dd")
         elif isinstance(f.dataType, T.TimestampNTZType):
@@ -115,12 +142,11 @@ def scan_csv_folder(spark: SparkSession, folder: str, schema: T.StructType,
         else:
             value = text.try_cast(f.dataType)
         if f.name == source_column:
-            value = F.when(F.array_contains(names, F.lit(f.name)), value).otherwise(
+            value = F.when(F.col(f"places.{f.name}") >= 0, value).otherwise(
                 F.regexp_replace("file_name", r"\.csv$", ""))
         out.append(value.alias(f.name))
-    rows = data.select(*out)
-    skipped = files.join(headers.select("path"), "path", "left_anti").select("path")
-    return rows, skipped
+    skipped = list_files(spark, folder).join(headers, "path", "left_anti").select("path")
+    return rows.select(*out), skipped
 
 
 # ---------------------------------------------------------------------------------------

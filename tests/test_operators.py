@@ -5,6 +5,8 @@ import math
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -254,12 +256,14 @@ def test_csv_round_trip_keeps_every_value(spark, odd_dir):
     # Made-up rows with the characters that break naive CSV handling.
     extra = spark.createDataFrame(
         [(1, "S", dt.datetime(2024, 1, 1, 1, 2, 3, 456789), 'a "quoted", text', "",
-          None, float("nan"), None, 1.0, "$1,000", "line\nbreak", "  padded ü  ", "x")],
+          None, float("nan"), None, 1.0, "$1,000", "line\nbreak", "  padded ü  ", "\\N"),
+         (2, "\\\\N", None, "\\N\n", "\\", None, None, None, None, "N", None, None, "\\n")],
         table_schema("price_target_news"))
     src = t.unionByName(extra)
     folder = os.path.join(tempfile.mkdtemp(prefix="run-csv-"), "out")
     write_csv(src, folder)
-    write_csv(src, folder)
+    with pytest.raises(AnalysisException):
+        write_csv(src, folder)  # never replaces what a folder holds
     back = read_csv(spark, folder, table_schema("price_target_news"))
     assert back.count() == src.count()
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
