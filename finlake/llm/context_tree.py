@@ -3,7 +3,9 @@
 A byte is eight binary decisions, each with a tree of its own whose contexts are the bytes
 before it.  Every context keeps a Krichevsky-Trofimov estimate, and the estimates of all depths
 are mixed by how well they coded the training texts.  Counts, mixing weights and
-predictions are built level by level as DataFrames, so the tree may grow with the corpus.
+predictions of the shorter contexts are built level by level as DataFrames.  Longer contexts are
+dealt out by their last bytes, and each share of the tree is built in memory, so the tree may grow
+with the corpus.
 
 Texts are scored in chunks.  A chunk asks for its distinct byte n-grams and words once, and meets
 the answers again in one group, so neither the tree nor the vocabulary is ever broadcast.
@@ -23,7 +25,10 @@ from pyspark.sql import functions as F
 
 from finlake.llm.common import materialize, read, remainder_of_id, text_or_empty
 
-DEPTH = 4
+DEPTH = 6
+SHARED_DEPTH = 3  # contexts up to this length are joined across the shares of the tree
+GRAMS_AT_ONCE = 250_000
+LEAST_SHARES = 12
 CHUNK_BYTES = 24_000_000
 LEAST_CHUNKS = 8
 _BYTES_AT_ONCE = 4_000_000
@@ -129,28 +134,74 @@ def _scores(texts: pa.Table, answers: pa.Table, tokens: int, distinct: int) -> p
         "score": score / math.log(10)})
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x, log=F.log):
     """Natural log of the gamma function for positive ``x``: Stirling's series at ``x + 8``."""
     y = x + 8
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (
+    series = (y - 0.5) * log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (
         360 * y * y * y)
-    return series - F.log(reduce(lambda product, i: product * (x + i), range(1, 8), x))
+    return series - log(reduce(lambda product, i: product * (x + i), range(1, 8), x))
 
 
-def _log_kt() -> Column:
+def _log_kt(n0, n1, log=F.log):
     """Log probability that the KT estimator gives to ``n0`` zeros and ``n1`` ones."""
-    return (_log_gamma(F.col("n0") + 0.5) + _log_gamma(F.col("n1") + 0.5)
-            - _log_gamma(F.col("n0") + F.col("n1") + 1.0) - math.log(math.pi))
+    return (_log_gamma(n0 + 0.5, log) + _log_gamma(n1 + 0.5, log) - _log_gamma(n0 + n1 + 1.0, log)
+            - math.log(math.pi))
 
 
-def _decisions(grams: DataFrame) -> DataFrame:
-    """Each n-gram's byte as eight decisions: the bits before one (``node``) and the ``bit``."""
-    byte = F.col("gram").bitwiseAND(255)
-    return grams.select(
-        "*", F.shiftright("gram", 8).alias("context"), F.explode(F.array(*(F.struct(
-            (F.shiftright(byte, 8 - i) + (1 << i)).cast("int").alias("node"),
-            F.shiftright(byte, 7 - i).bitwiseAND(1).cast("int").alias("bit"))
-            for i in range(8)))).alias("d")).select(*grams.columns, "context", "d.*")
+class _Share:
+    """All contexts longer than ``SHARED_DEPTH`` that end in the same bytes as the given n-grams'.
+
+    A byte is eight decisions.  A decision's key is its context and, in the last byte, the bits before it.
+    """
+
+    def __init__(self, grams: pa.Table) -> None:
+        gram, n = grams.column("gram").to_numpy(), np.tile(grams.column("n").to_numpy(), 8)
+        byte = gram & 255
+        keys = np.concatenate([gram - byte + (byte >> 8 - i) + (1 << i) for i in range(8)])
+        self.bit = np.concatenate([byte >> 7 - i & 1 for i in range(8)])
+        keys, self.at = self._distinct(keys)
+        n0, n1 = (np.bincount(self.at, n * (self.bit == b), len(keys)) for b in (0, 1))
+        coded, own = _log_kt(n0, n1, np.log), np.ones(len(keys))
+        self.levels = []
+        for depth in range(DEPTH - 1, SHARED_DEPTH - 1, -1):
+            keys, up = self._distinct(keys & (1 << 8 * depth + 8) - 1)
+            self.levels.append((n0, n1, own, up))
+            n0, n1, split = (np.bincount(up, x, len(keys)) for x in (n0, n1, coded))
+            alone = _log_kt(n0, n1, np.log)
+            gain = split - alone
+            coded = alone + math.log(0.5) + np.logaddexp(0, gain)
+            own = 1 / (1 + np.exp(np.minimum(gain, 700)))
+        self.keys, self.n0, self.n1, self.split = keys, n0, n1, split
+
+    @staticmethod
+    def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        coded = pc.dictionary_encode(pa.array(keys))
+        return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+    def values(self, before: np.ndarray, mixed: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Log probability of every n-gram's byte, from what the shared contexts predict."""
+        for n0, n1, own, up in reversed(self.levels):
+            one = (n1 + 0.5) / (n0 + n1 + 1)
+            before, mixed, left = before[up], mixed[up], left[up]
+            before = np.where(n0 + n1 > 0, mixed + left * one, before)
+            mixed, left = mixed + left * own * one, left * (1 - own)
+        one = before[self.at]
+        return np.log(np.where(self.bit == 1, one, 1 - one)).reshape(8, -1).sum(0)
+
+
+def _shared_counts(grams: pa.Table) -> pa.Table:
+    share = _Share(grams)
+    return pa.table({"context": share.keys >> 8, "node": (share.keys & 255).astype(np.int32),
+                     "n0": share.n0, "n1": share.n1, "split": share.split})
+
+
+def _gram_values(grams: pa.Table, shared: pa.Table) -> pa.Table:
+    share = _Share(grams)
+    keys = shared.column("context").to_numpy() << 8 | shared.column("node").to_numpy()
+    order = np.argsort(keys)
+    order = order[np.searchsorted(keys, share.keys, sorter=order)]
+    return pa.table({"gram": grams.column("gram"), "value": share.values(
+        *(shared.column(c).to_numpy()[order] for c in ("before", "mixed", "left")))})
 
 
 def predict(grams: DataFrame) -> DataFrame:
@@ -159,39 +210,42 @@ def predict(grams: DataFrame) -> DataFrame:
     ``grams`` has distinct packed ``gram`` values and their training counts ``n``, which may be
     0.  A decision whose longer contexts were never seen stops at the longest one that was.
     """
-    no, yes = F.col("n") * (1 - F.col("bit")), F.col("n") * F.col("bit")
-    levels = {DEPTH: materialize(
-        _decisions(grams).groupBy("context", "node").agg(F.sum(no).alias("n0"), F.sum(yes).alias("n1"))
-        .select("*", _log_kt().alias("coded"), F.lit(1.0).alias("own")), "contexts")}
-    for depth in range(DEPTH - 1, -1, -1):
-        shorter = F.col("context").bitwiseAND((1 << 8 * depth) - 1).alias("context")
-        merged = levels[depth + 1].groupBy(shorter, "node").agg(
-            F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("coded").alias("split"))
+    shares = max(LEAST_SHARES, math.ceil(grams.count() / GRAMS_AT_ONCE))
+    share_of = lambda context: F.pmod(F.xxhash64(context.bitwiseAND((1 << 8 * SHARED_DEPTH) - 1)
+                                                 .cast("long")), F.lit(shares)).alias("share")
+    dealt = grams.select("gram", "n", share_of(F.shiftright("gram", 8)))
+    merged = dealt.groupBy("share").applyInArrow(
+        _shared_counts, "context bigint, node int, n0 double, n1 double, split double")
+    levels, alone = {}, _log_kt(F.col("n0"), F.col("n1"))
+    for depth in range(SHARED_DEPTH, -1, -1):
+        if depth < SHARED_DEPTH:
+            shorter = F.col("context").bitwiseAND((1 << 8 * depth) - 1).cast("long").alias("context")
+            merged = levels[depth + 1].groupBy(shorter, "node").agg(
+                F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("coded").alias("split"))
         # Half the weight is on the estimate made here, half on those of the longer contexts.
-        gain = F.col("split") - _log_kt()
+        gain = F.col("split") - alone
         levels[depth] = materialize(merged.select(
             "context", "node", "n0", "n1",
-            (_log_kt() + math.log(0.5) + F.greatest(gain, F.lit(0.0))
+            (alone + math.log(0.5) + F.greatest(gain, F.lit(0.0))
              + F.log1p(F.exp(-F.abs(gain)))).alias("coded"),
             (1 / (1 + F.exp(F.least(gain, F.lit(700.0))))).alias("own")), "contexts")
     one = (F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1)
     level = levels[0].select("*", F.lit(0.0).alias("mixed"), F.lit(1.0).alias("left"),
                              F.lit(0.5).alias("before"))
-    for depth in range(DEPTH + 1):
+    for depth in range(SHARED_DEPTH + 1):
         here = F.when(F.col("n0") + F.col("n1") > 0, F.col("mixed") + F.col("left") * one).otherwise(
             F.col("before"))
         level = level.select("context", "node", here.alias("before"),
                              (F.col("mixed") + F.col("left") * F.col("own") * one).alias("mixed"),
                              (F.col("left") * (1 - F.col("own"))).alias("left"))
-        if depth < DEPTH:
+        if depth < SHARED_DEPTH:
             shorter = F.col("context").bitwiseAND((1 << 8 * depth) - 1)
             level = (levels[depth + 1].withColumn("shorter", shorter)
                      .join(level.withColumnRenamed("context", "shorter"), ["shorter", "node"])
                      .drop("shorter"))
-    sure = F.when(F.col("bit") == 1, F.col("before")).otherwise(1 - F.col("before"))
-    return (_decisions(grams.select("gram")).join(level.select("context", "node", "before"),
-                                                  ["context", "node"])
-            .groupBy("gram").agg(F.sum(F.log(sure)).alias("value")))
+    return dealt.groupBy("share").cogroup(
+        level.withColumn("share", share_of(F.col("context"))).groupBy("share")).applyInArrow(
+        _gram_values, "gram bigint, value double")
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:

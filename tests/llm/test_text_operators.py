@@ -151,3 +151,14 @@ def test_context_tree_probabilities_sum_to_one(spark):
     assert max(after, key=after.get) == ord("b")
     scored = context_tree.score_texts(texts(spark, ODD), F.col("doc_id") > 2).collect()
     assert len(scored) == len(ODD) and all(r["score"] < 0 for r in scored)
+
+
+def test_context_tree_tells_bytes_apart_by_the_sixth_byte_before_them(spark):
+    rng = random.Random(7)
+    # Made-up words whose last letter follows from their first, six bytes earlier.
+    ends = {"p": "x", "r": "y"}
+    learnt = [" ".join(f"{c}klmno{ends[c]}" for c in rng.choices("pr", k=60)) for _ in range(20)]
+    rows = texts(spark, [*learnt, "pklmnox rklmnoy " * 5, "pklmnoy rklmnox " * 5])
+    right, wrong = (r["score"] for r in context_tree.score_texts(rows, F.col("doc_id") < 20)
+                    .filter("not train").orderBy("doc_id").collect())
+    assert right > wrong + 10
