@@ -23,6 +23,8 @@ ORDER = 4
 SAMPLE_CHARACTERS = 6_000_000
 UNKNOWN = "und"
 REJECT_MARGIN = 1.5
+# Deviations above this quantile of the calibration texts may come from wrong labels.
+USUAL = 0.95
 _CHARACTERS_AT_ONCE = 4_000_000
 
 
@@ -138,28 +140,45 @@ class Identifier:
         letters = sorted({c for own in texts.values() for t in own for c in set(t.lower())
                           if c.isalpha()})
         self.alphabet = Alphabet("".join(letters[:65_000])).fill()
-        self.models = []
+        self.models, held = [], []
         for name, own in sorted(texts.items()):
             # One text in five is kept back to learn which cross-entropy is usual.
             kept = own[::5] if len(own) > 5 else own
             learnt = [t for i, t in enumerate(own) if i % 5] if len(own) > 5 else own
             keys, counted, _ = self.alphabet.keys(learnt)
             if counted.any():
-                self.models.append(self._calibrated(fit(name, keys[counted]), kept))
+                self.models.append(fit(name, keys[counted]))
+                held.append(kept)
+        for model, kept in zip(self.models, held):
+            self._calibrate(model, kept)
 
-    def _calibrated(self, model: Model, texts: list[str]) -> Model:
+    def _calibrate(self, model: Model, texts: list[str]) -> None:
+        """Learn which cross-entropy is usual, although some of the texts may be in another language."""
         keys, counted, ends = self.alphabet.keys(texts)
-        loss = np.where(counted, -model.log_probability(keys), 0)
-        n, total = _sums(counted, ends), _sums(loss, ends)
+        coded = pc.dictionary_encode(pa.array(keys))
+        grams, at = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        n = _sums(counted, ends)
+
+        def losses(m: Model) -> np.ndarray:
+            return np.where(counted, -m.log_probability(grams)[at], 0)
+
+        loss = losses(model)
+        total = _sums(loss, ends)
         own = n > 0
-        n, mean = n[own], total[own] / n[own]
-        if len(n):
-            model.mean = float(total.sum() / n.sum())
-            model.noise = float(loss[counted].var()) * 4  # neighbours are not independent
-            model.spread = float(np.average((mean - model.mean) ** 2, weights=n)) + 1e-4
-            z = (mean - model.mean) / np.sqrt(model.spread + model.noise / n)
-            model.limit = REJECT_MARGIN * max(float(z.max()), 4.0)
-        return model
+        fits = own & (total <= np.min([_sums(losses(m), ends) for m in self.models], axis=0) + 1e-6)
+        own = fits if fits.any() else own
+        if not own.any():
+            return
+        n, mean, squares = n[own], total[own] / n[own], _sums(loss ** 2, ends)[own]
+        model.mean = float(np.median(mean))
+        off = np.abs(mean - model.mean)
+        near = off <= np.median(off)
+        # Neighbouring characters are not independent.
+        model.noise = 4 * float((squares - n * mean ** 2)[near].sum() / n[near].sum())
+        # The median of a squared normal deviate is 0.455.
+        model.spread = max(float(np.median(off ** 2 - 0.455 * model.noise / n)) / 0.455, 0.0) + 1e-4
+        z = (mean - model.mean) / np.sqrt(model.spread + model.noise / n)
+        model.limit = REJECT_MARGIN * max(float(np.quantile(z, USUAL, method="lower")), 5.0)
 
     def identify(self, texts: list[str | None]) -> tuple[list, list, list]:
         """Language, score from 0 to 1, and whether the text is accepted, for each text."""
