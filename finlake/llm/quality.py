@@ -1,7 +1,8 @@
 """Quality rules on documents and on the hosts they come from.
 
-Each document is measured by a few counts.  Hosts whose documents mostly fail the rules are
-rejected as a whole; a host with few documents is judged mostly by what is usual among all.
+Each document is measured by a few counts.  The more of a host's documents fail the rules, the
+more strictly each of them is judged, and hosts whose documents mostly fail are rejected as a
+whole.  A host with few documents is judged mostly by what is usual among all.
 """
 
 from __future__ import annotations
@@ -60,18 +61,24 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def rule_failed() -> Column:
-    """The base rule, or one symbol per ten words, repeated lines, or odd word lengths."""
-    return (base_failed() | (F.col("n_symbols") * 10 > F.col("n_words"))
-            | (F.col("n_dup_lines") > 10) & (F.col("n_dup_lines") * 30 > F.col("n_words"))
-            | ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words")))
+def rule_failed(leniency: Column | float = 0.0) -> Column:
+    """The base rule, or too many symbols or repeated lines, or odd word lengths.
+
+    With ``leniency`` 0 one symbol per ten words is too many.  With 1 it takes more than one per word,
+    which tables with a separator between cells do not reach, and the other limits are wider too.
+    """
+    ease = F.lit(leniency) if isinstance(leniency, float) else leniency
+    words, repeated = F.col("n_words"), F.col("n_dup_lines")
+    return (base_failed() | (F.col("n_symbols") * 10 > words * (1 + 9 * ease))
+            | (repeated > 10 * (1 + ease)) & (repeated * 30 > words * (1 + ease))
+            | ~F.col("word_chars").between(words * (2 - 0.5 * ease), words * 15 * (1 + ease)))
 
 
-def rejected_hosts(measured: DataFrame, limit: float = HOST_LIMIT) -> DataFrame:
-    """Hosts whose shrunk share of failing documents reaches ``limit``.
+def host_shares(measured: DataFrame) -> tuple[DataFrame, float]:
+    """Every host's shrunk share of failing documents, and the share among all.
 
     A beta prior is fitted to the hosts by their mean share and its spread beyond chance.  Returns
-    ``host`` and ``host_rejected`` (true).  Rows without a host belong to none.
+    ``host`` and ``share``.  Rows without a host belong to none.
     """
     hosts = measured.filter("host is not null").groupBy("host").agg(
         F.count("*").alias("n"), F.count_if(rule_failed()).alias("failed"))
@@ -85,21 +92,25 @@ def rejected_hosts(measured: DataFrame, limit: float = HOST_LIMIT) -> DataFrame:
         beyond = seen["squares"] / seen["n"] - mean ** 2 - chance * (seen["hosts"] - 1) / seen["n"]
         strength = min(max(chance / max(beyond, 1e-12) - 1, 2.0), 1e6)
     share = (F.col("failed") + mean * strength) / (F.col("n") + strength)
-    return hosts.filter(share >= limit).select("host", F.lit(True).alias("host_rejected"))
+    return hosts.select("host", share.alias("share")), mean
 
 
 def judge(docs: DataFrame, host: str = "source", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Measure every document and reject those that fail the base rule or whose host is rejected.
+    """Measure every document and reject those that fail the rules as strictly as their host is judged.
 
-    Null texts count as empty and fail.  Returns the columns ``keep`` of ``docs`` in a struct
-    ``row``, the counts, ``base_failed`` and ``kept``.
+    Null texts count as empty and fail.  Documents without a host are judged like an average
+    host's, but never rejected for the host alone.  Returns the columns ``keep`` of ``docs`` in a
+    struct ``row``, the counts, ``base_failed`` and ``kept``.
     """
     measured = materialize(_measure(docs.select(
         F.struct(*keep).alias("row"), F.col(host).alias("host"), text_or_empty().alias("text"))),
         "measured")
-    judged = join_lookup(measured, rejected_hosts(measured), "host", "row.doc_id")
+    shares, mean = host_shares(measured)
+    judged = join_lookup(measured, shares, "host", "row.doc_id")
+    leniency = F.greatest(1 - F.coalesce("share", F.lit(mean)) / HOST_LIMIT, F.lit(0.0))
+    good_host = F.coalesce(F.col("share") < HOST_LIMIT, F.lit(True))
     return judged.select("row", *COUNTS, base_failed().alias("base_failed"),
-                         (~base_failed() & F.col("host_rejected").isNull()).alias("kept"))
+                         (~rule_failed(leniency) & good_host).alias("kept"))
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,6 +128,17 @@ def test_repeated_windows_are_counted_like_a_plain_loop(spark):
             len(words), len(repeated), sum(map(len, words)))
 
 
+def test_clear_failures_go_and_tables_stay_on_an_average_host(spark):
+    rng = random.Random(9)
+    words = lambda: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+    # Made-up texts: prose, tables, and words with runs of symbols after them.
+    values = [" ".join(words()) for _ in range(40)]
+    values += ["\n".join(f"| {a} | {b} |" for a, b in zip(words(), words())) for _ in range(3)]
+    values += [" ".join(f"{w}$$$" for w in words()) for _ in range(3)]
+    kept = [r["kept"] for r in quality.judge(texts(spark, values)).orderBy("row.doc_id").collect()]
+    assert kept == [True] * 43 + [False] * 3
+
+
 def test_pages_meet_the_entries_of_their_time(spark):
     entries = spark.createDataFrame([("bad.org", True, 10), ("bad.org", False, 20), ("x.bad.org", True, 15),
                                      (None, True, 1)], "domain string, listed boolean, since int")
