@@ -4,12 +4,14 @@ Equal lines are found by their hashes.  For the rest, a line is cut into one seg
 than the edits allowed, so a line within that distance holds at least one segment unchanged, close to
 its place.  Segments are indexed by line length, longer lines probe the index with the few
 substrings that can match, and pairs found this way are verified by a bit-parallel edit distance
-that follows only the diagonals within reach.  Everything is built from SQL functions.
+that follows only the diagonals within reach.  Longer lines are also compared word by word in the
+same way, so that another name or date does not hide a repeat.  Everything is built from SQL functions.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from finlake.llm.common import materialize, read
 
 EDITS = 2
 SHORTEST = 20  # characters; shorter lines (headings, list marks) are left alone
+# Lines of at least so many words may differ in so many of them.
+WORD_EDITS = ((12, 1), (24, 2))
 _FEW = 200_000
 _PAIRS_PER_TASK = 20_000
 
@@ -170,6 +174,24 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return settled.unionByName(found).select("b.*").distinct()
 
 
+def _words_as_letters(line: Column) -> Column:
+    """A text with one character for each word; in scripts without spaces, for each letter."""
+    alone = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+    words = F.regexp_extract_all(line, F.lit(rf"[{alone}]|[^\s{alone}]+"), F.lit(0))
+    # A hash picks one of the 983,040 characters from U+10000 on.
+    return F.decode(F.unhex(F.array_join(F.transform(words, lambda word: F.lpad(F.hex(
+        F.pmod(F.xxhash64(word), F.lit(0xF0000)) + 0x10000), 8, "0")), "")), "UTF-32")
+
+
+def repeated_but_for_words(lines: DataFrame) -> DataFrame:
+    """``doc_id, pos`` of the lines that differ from an earlier line in a few words only."""
+    worded = materialize(lines.select("doc_id", "pos", _words_as_letters(F.col("line")).alias("line"))
+                         .filter(F.char_length("line") >= WORD_EDITS[0][0]), "worded-lines")
+    return reduce(DataFrame.unionByName, (
+        similar_lines(worded.filter(F.char_length("line") >= least), edits)
+        for least, edits in WORD_EDITS))
+
+
 def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """Keep of all lines of ``docs`` those that no earlier line equals or resembles.
 
@@ -191,7 +213,8 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
                 lambda i: F.coalesce(F.array_contains("own", i), F.lit(False))))).alias("lines"))
         .select("row", "doc_id", "n_lines", F.size(F.coalesce("lines", F.array())).alias("n_left"),
                 F.array_join("lines", "\n").alias("text")), "unique-lines")
-    near = similar_lines(_lines(unique), edits).groupBy("doc_id").agg(F.collect_set("pos").alias("near"))
+    near = similar_lines(_lines(unique), edits).unionByName(
+        repeated_but_for_words(_lines(unique))).groupBy("doc_id").agg(F.collect_set("pos").alias("near"))
     left = unique.join(_few(materialize(near, "similar-lines")), "doc_id", "left")
     return left.select(
         "row", F.when(F.col("near").isNull(), F.col("text")).otherwise(F.array_join(F.filter(

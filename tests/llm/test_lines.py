@@ -65,3 +65,16 @@ def test_rows_without_id_and_empty_tables(spark):
     rows = spark.createDataFrame([(None, line), (None, line)], "doc_id long, text string")
     assert [r["text"] for r in remove_repeated_lines(rows).collect()] == [line, line]
     assert remove_repeated_lines(rows.limit(0)).count() == 0
+
+
+def test_long_lines_may_differ_in_a_few_words(spark):
+    rng = random.Random(10)
+    word = lambda: "".join(rng.choices("abcdefgh", k=8))
+    short, middle, long = ([word() for _ in range(n)] for n in (8, 14, 30))
+    other = lambda words, *at: " ".join("another" if i in at else w for i, w in enumerate(words))
+    signs = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(40))
+    docs = [other(short), other(middle), other(long), signs,
+            other(short, 3), other(middle, 5), other(middle, 0, 9), other(long, 2, 20), other(long, 1, 9, 17),
+            signs[:9] + "abc" + signs[10:]]
+    out = remove_repeated_lines(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+    assert {r["doc_id"] for r in out.select("row.doc_id", "n_removed").collect() if r["n_removed"]} == {5, 7, 9}
