@@ -209,21 +209,24 @@ def train(labelled: DataFrame, characters: int = SAMPLE_CHARACTERS) -> Identifie
     """Fit the models on a bounded sample of rows with ``doc_id``, ``text`` and ``lang``.
 
     Each language gets an equal share of ``characters``; its documents are drawn by the hash
-    of their id, leaving out those longer than a quarter of the share.  Rows with null text or language are ignored.
+    of their id, and of long ones a piece from the middle is taken.  Rows with null text or language are ignored.
     """
     rows = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").agg(F.count_if(F.lit(True)).alias("n"),
-                                     F.sum(F.char_length("text")).alias("size"))
-    languages = sizes.collect()
-    if not languages:
+    count = rows.agg(F.count_distinct("lang")).first()[0]
+    if not count:
         return Identifier({})
-    share = characters // len(languages)
+    share = characters // count
+    # Pieces are small enough for a share to hold many of them.
+    most, length = max(share // 16, 1), F.char_length("text")
+    start = F.greatest(F.floor((length - most) / 2), F.lit(0)).cast("int") + 1
+    rows = rows.withColumn("text", F.substring("text", start, F.lit(most)))
+    languages = rows.groupBy("lang").agg(F.sum(F.char_length("text")).alias("size")).collect()
     drawn = F.lit(False)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     for row in languages:
         drawn |= (F.col("lang") == row["lang"]) & (place < share / max(row["size"], 1))
     sample: dict[str, list[str]] = {}
-    for row in rows.filter(drawn & (F.char_length("text") <= share // 4)).orderBy("doc_id").select(
+    for row in rows.filter(drawn).orderBy("doc_id").select(
             "lang", "text").toLocalIterator():
         sample.setdefault(row["lang"], []).append(row["text"])
     return Identifier(sample)

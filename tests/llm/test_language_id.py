@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from finlake.llm.language_id import Identifier, predicted_languages
+from finlake.llm.language_id import Identifier, predicted_languages, train
 
 
 def test_held_out_documents_get_their_language(spark, sf001):
@@ -32,3 +32,9 @@ def test_wrong_labels_do_not_let_other_languages_in():
     for k, name in enumerate("xy"):
         names, _, accepted = identifier.identify([text(k) for _ in range(50)])
         assert names == [name] * 50 and all(accepted)
+
+
+def test_languages_with_only_long_texts_are_learnt(spark):
+    rows = [(i, "some words " * 400 if i % 2 else "kurz", "long" if i % 2 else "short") for i in range(40)]
+    identifier = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 8000)
+    assert [m.name for m in identifier.models] == ["long", "short"]
