@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finlake.llm.common import materialize
+
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNT_ROLE = "assistant"
 
@@ -45,21 +47,23 @@ def branches(messages: DataFrame) -> DataFrame:
     one = (messages.filter("tree_id is not null and message_id is not null").groupBy(key)
            .agg(F.min(F.struct("parent_id", "role", "text", "score")).alias("m"))
            .select(*key, "m.*"))
-    jump = (one.select("tree_id", "message_id", "parent_id")
-            .join(one.select("tree_id", F.col("message_id").alias("parent_id")),
-                  ["tree_id", "parent_id"], "left_semi").select(*key, F.col("parent_id").alias("to")))
+    jump = materialize(
+        one.select("tree_id", "message_id", "parent_id")
+        .join(one.select("tree_id", F.col("message_id").alias("parent_id")),
+              ["tree_id", "parent_id"], "left_semi").select(*key, F.col("parent_id").alias("to")), "jumps")
     replied = jump.select("tree_id", F.col("to").alias("message_id"))
     path = one.join(replied, key, "left_anti").select(
         *key, F.col("message_id").alias("leaf_id"), F.lit(0).cast("long").alias("up"))
     largest = one.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 1
     parents = jump.withColumn("has_parent", F.lit(True)).drop("to")
+    # Each round reads what the last one wrote, so that plans stay small in long conversations.
     for k in range(math.ceil(math.log2(largest))):
         further = path.join(jump, key).select("tree_id", F.col("to").alias("message_id"), "leaf_id",
                                               (F.col("up") + (1 << k)).alias("up"))
-        path = path.unionByName(further)
-        jump = jump.join(jump.select("tree_id", F.col("message_id").alias("to"),
-                                     F.col("to").alias("next")), ["tree_id", "to"]).select(
-            *key, F.col("next").alias("to"))
+        path = materialize(path.unionByName(further), "paths")
+        jump = materialize(jump.join(jump.select(
+            "tree_id", F.col("message_id").alias("to"), F.col("to").alias("next")), ["tree_id", "to"])
+            .select(*key, F.col("next").alias("to")), "jumps")
     return (path.join(one.join(parents, key, "left"), key)
             .select("tree_id", "leaf_id", "up", "has_parent", "role", "text", "score"))
 

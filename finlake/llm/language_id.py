@@ -8,6 +8,7 @@ its best language show, given its length, is rejected.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,9 @@ UNKNOWN = "und"
 REJECT_MARGIN = 1.5
 # Deviations above this quantile of the calibration texts may come from wrong labels.
 USUAL = 0.95
-_CHARACTERS_AT_ONCE = 4_000_000
+_CHARACTERS_AT_ONCE = 500_000
+# Letters have 16-bit numbers; those beyond the most frequent ones count as unknown letters.
+_LETTERS = 65_000
 
 
 @dataclass
@@ -137,9 +140,12 @@ class Identifier:
     """The models of all languages; plain data that is sent to the executors."""
 
     def __init__(self, texts: dict[str, list[str]]) -> None:
-        letters = sorted({c for own in texts.values() for t in own for c in set(t.lower())
-                          if c.isalpha()})
-        self.alphabet = Alphabet("".join(letters[:65_000])).fill()
+        seen = Counter()
+        for own in texts.values():
+            for text in own:
+                seen.update(text.lower())
+        letters = [c for c, _ in seen.most_common() if c.isalpha()]
+        self.alphabet = Alphabet("".join(sorted(letters[:_LETTERS]))).fill()
         self.models, held = [], []
         for name, own in sorted(texts.items()):
             # One text in five is kept back to learn which cross-entropy is usual.

@@ -34,8 +34,9 @@ def validity(entries: DataFrame) -> DataFrame:
 def evaluate(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Whether each capture (``page_id, url, fetched_at``) was listed when it was fetched.
 
-    Returns ``page_id, host, blocked`` and, for a blocked page, the most specific ``domain``
-    and since when it had been listed.  Captures without a host or fetch time are not blocked.
+    Returns one row per capture, repeated ones included: ``page_id, fetched_at, host, blocked``
+    and, for a blocked one, the most specific ``domain`` and since when it had been listed.
+    Captures without a host or fetch time are not blocked.
     """
     pages = captures.select("page_id", "fetched_at", host_of(F.col("url")).alias("host"))
     labels = F.split("host", r"\.")
@@ -46,7 +47,10 @@ def evaluate(captures: DataFrame, entries: DataFrame) -> DataFrame:
     active = (F.col("since") <= F.col("fetched_at")) & (
         F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
     best = F.max(F.when(active, F.struct(F.char_length("domain").alias("n"), "domain", "since")))
-    return (spread_join(asked, validity(entries), "domain", "page_id").groupBy("page_id")
-            .agg(F.first("host").alias("host"), best.alias("by"))
-            .select("page_id", "host", F.col("by").isNotNull().alias("blocked"), "by.domain",
+    # Each capture asks once about its host itself, which tells how often equal ones occur.
+    copies = F.count_if(F.col("domain").eqNullSafe(F.col("host")))
+    return (spread_join(asked, validity(entries), "domain", "page_id")
+            .groupBy("page_id", "fetched_at", "host").agg(best.alias("by"), copies.alias("copies"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select("page_id", "fetched_at", "host", F.col("by").isNotNull().alias("blocked"), "by.domain",
                     "by.since"))

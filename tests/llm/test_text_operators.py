@@ -149,6 +149,36 @@ def test_pages_meet_the_entries_of_their_time(spark):
         1: None, 2: "bad.org", 3: None, 4: "x.bad.org", 5: None, 6: None, 7: None}
 
 
+def test_every_capture_of_a_page_is_judged_for_its_own_time(spark):
+    rng = random.Random(8)
+    hosts = ["bad.org", "a.bad.org", "b.a.bad.org", "good.org", "org"]
+    dated = {(rng.choice(hosts), rng.randrange(30)): rng.random() < 0.6 for _ in range(25)}
+    pages = [(rng.randrange(5), rng.choice(hosts), rng.randrange(35)) for _ in range(150)]
+    pages += [(1, None, 3)] * 2
+
+    def listed(host, time):
+        names = [host.split(".", i)[-1] for i in range(host.count(".") + 1)] if host else []
+        for name in names:
+            past = [(since, on) for (domain, since), on in dated.items() if domain == name and since <= time]
+            if past and max(past)[1]:
+                return name
+
+    found = url_filter.evaluate(
+        spark.createDataFrame([(i, h and f"http://{h}/", t) for i, h, t in pages],
+                              "page_id long, url string, fetched_at int"),
+        spark.createDataFrame([(*k, on) for k, on in dated.items()], "domain string, since int, listed boolean"))
+    key = lambda row: tuple(map(str, row))
+    assert sorted((tuple(r) for r in found.select("page_id", "host", "fetched_at", "domain").collect()), key=key) == (
+        sorted(((i, h, t, listed(h, t)) for i, h, t in pages), key=key))
+
+
+def test_long_conversations_are_formatted(spark):
+    turns = spark.range(1500).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"),
+                                     F.lit("assistant").alias("role"), F.concat(F.lit("say "), "id").alias("text"))
+    found = chat.conversation_digests(turns).first()
+    assert found["n_turns"] == 1500 and found["loss_chars"] == sum(len(f"say {i}") for i in range(1500))
+
+
 def test_context_tree_probabilities_sum_to_one(spark):
     grams = defaultdict(int)
     for a, b in zip("abracadabra", "bracadabra"):
