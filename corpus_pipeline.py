@@ -18,8 +18,8 @@ from finlake.llm.common import materialize, read
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents written in one of the languages that the labelled ones show."""
     found = language_id.identify(F.col("text"), language_id.train(docs))
-    return docs.select(F.struct("*").alias("doc"), found.alias("found")).filter(
-        "found.accepted").select("doc.*")
+    accepted = "_".join(["accepted", *docs.columns])  # a name that no column has
+    return docs.withColumn(accepted, found["accepted"]).filter(F.col(accepted)).drop(accepted)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
