@@ -38,7 +38,8 @@ def evaluate(captures: DataFrame, entries: DataFrame) -> DataFrame:
     and, for a blocked one, the most specific ``domain`` and since when it had been listed.
     Captures without a host or fetch time are not blocked.
     """
-    pages = captures.select("page_id", "fetched_at", host_of(F.col("url")).alias("host"))
+    pages = captures.select("page_id", "fetched_at", host_of(F.col("url")).alias("host")
+                            ).groupBy("page_id", "fetched_at", "host").agg(F.count("*").alias("copies"))
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(
         F.slice(labels, i, F.size(labels)), "."))
@@ -47,10 +48,8 @@ def evaluate(captures: DataFrame, entries: DataFrame) -> DataFrame:
     active = (F.col("since") <= F.col("fetched_at")) & (
         F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
     best = F.max(F.when(active, F.struct(F.char_length("domain").alias("n"), "domain", "since")))
-    # Each capture asks once about its host itself, which tells how often equal ones occur.
-    copies = F.count_if(F.col("domain").eqNullSafe(F.col("host")))
     return (spread_join(asked, validity(entries), "domain", "page_id")
-            .groupBy("page_id", "fetched_at", "host").agg(best.alias("by"), copies.alias("copies"))
+            .groupBy("page_id", "fetched_at", "host").agg(best.alias("by"), F.first("copies").alias("copies"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
             .select("page_id", "fetched_at", "host", F.col("by").isNotNull().alias("blocked"), "by.domain",
                     "by.since"))
