@@ -19,6 +19,10 @@ DAY_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?Z?)?$"
 TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?Z?$"
 
 
+# A decimal number written as text.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -32,7 +36,7 @@ def nan_to_null(c: ColumnLike) -> Column:
 def plain_number(text: str | Column) -> Column:
     """A decimal number written as text, as DOUBLE; null for anything else, such as 'NaN' or '12d'."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def fiscal_quarter(period: ColumnLike) -> Column:

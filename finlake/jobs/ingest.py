@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finlake.feeds import FEEDS
 from finlake.jobs.common import table
 from finlake.operators import requests as plan
 from finlake.operators import staging
 from finlake.operators.keys import anti_join_keys
+from finlake.operators.loads import counts_by_run
 from finlake.operators.store import metric_rows
 from finlake.schemas import FEED_TABLES, STORE_DDL, TABLE_DDL, ddl_columns, table_schema
 from finlake.session import ensure_semantics, work_dir
@@ -144,6 +146,26 @@ def load_statement_responses(spark: SparkSession, base: str) -> DataFrame:
     return out["inserted"].select("response_id", "pos", *INCOME_COLUMNS)
 
 
+def incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Load every fetch run of the response archive onto the filled feed tables; what each run and
+    feed had inserted, skipped and rejected."""
+    from finlake.plans.loads import load_runs
+
+    responses = table(spark, base, "api_responses")
+    done = load_runs(spark, responses, work_dir(spark, "warehouse"), below=[base])
+    return counts_by_run(responses, done.outcomes, list(done.failed))
+
+
+def load_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Load all feeds and peer lists of the response archive onto the filled tables; what became of
+    every record."""
+    from finlake.plans.loads import load_runs
+
+    done = load_runs(spark, table(spark, base, "api_responses"), work_dir(spark, "warehouse"),
+                     below=[base], feeds=list(FEEDS))
+    return done.outcomes.select("response_id", "pos", "feed", "outcome", "reason")
+
+
 def ratio_batch(responses: DataFrame) -> DataFrame:
     """Fetched ratio records as metric-store rows: last record per (symbol, date)."""
     records = response_records(responses, feeds=["ratios"], with_numbers=True, normalize=True)

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finlake.sources.tables import write_once
+
 
 def _pack(df: DataFrame, keys: Sequence[str]) -> tuple[list[str], Column]:
     others = [c for c in df.columns if c not in keys]
@@ -80,24 +82,47 @@ def semi_join_keys(batch: DataFrame, stored_keys: DataFrame, keys: Sequence[str]
     return batch.join(right, cond, "left_semi")
 
 
+def in_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """Rows cut into ranges of ``order``, numbered from 0 in ``_pid``.
+
+    The ranges are written once, so everything that reads them sees the same ones.
+    """
+    count = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return write_once(df.repartitionByRange(count, *order).withColumn("_pid", F.spark_partition_id()), "ranges")
+
+
+def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                      columns: Sequence[str]) -> DataFrame:
+    """Adds ``previous``, a struct of ``columns`` of the row just before within ``group``; null for the first.
+
+    ``order`` must be unique within a group.  A group of any size is spread over ranges of
+    (group, order); a range's first row takes the last row of the group's nearest earlier range.
+    """
+    ranged = in_ranges(df, [F.col(c) for c in (*group, *order)])
+    row, place = F.struct(*columns), F.struct(*order)
+    local = Window.partitionBy(*group, "_pid").orderBy(*order)
+    last = ranged.groupBy(*group, "_pid").agg(F.max_by(row, place).alias("_last"))
+    before = last.withColumn("_before", F.lag("_last").over(Window.partitionBy(*group).orderBy("_pid")))
+    found = ranged.withColumn("_near", F.lag(row).over(local))
+    same = [found[c].eqNullSafe(before[c]) for c in (*group, "_pid")]
+    return found.join(before, same, "left").select(
+        *(found[c] for c in df.columns), F.coalesce("_near", "_before").alias("previous"))
+
+
 def rank_in_group(df: DataFrame, group: Sequence[str], order_col: str, rank_name: str = "rank",
                   descending: bool = True, partitions: int | None = None) -> DataFrame:
     """SQL ``RANK()`` of ``order_col`` within ``group``: 1 plus the number of the group's rows
     that come strictly earlier; nulls come after every value; equal values share a rank.
 
     Built so that a group holding a large share of all rows is still spread over many
-    tasks: rows are first counted per distinct (group, value), those counts are
-    range-partitioned on (group, value), ranked inside each partition, and offset by
-    the totals of the earlier partitions of the same group (a table of at most one row
-    per partition and group).
+    tasks: rows are first counted per distinct (group, value), those counts are cut into
+    ranges of (group, value) by :func:`in_ranges`, ranked inside each range, and offset by
+    the totals of the group's earlier ranges (a table of at most one row per range and group).
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     value = F.col(order_col)
     ordered = value.desc_nulls_last() if descending else value.asc_nulls_last()
     counts = df.groupBy(*group, order_col).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(n_parts, *[F.col(g) for g in group], ordered)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
+    ranged = in_ranges(counts, [*[F.col(g) for g in group], ordered], partitions)
     before_local = Window.partitionBy(*group, "_pid").orderBy(ordered).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before_local), F.lit(0)))
@@ -106,8 +131,9 @@ def rank_in_group(df: DataFrame, group: Sequence[str], order_col: str, rank_name
         Window.unboundedPreceding, -1)
     offsets = per_part.withColumn(
         "_offset", F.coalesce(F.sum("_part_n").over(earlier_parts), F.lit(0))).drop("_part_n")
-    ranks = local.join(offsets, [*group, "_pid"]).select(
-        *[F.col(g).alias(f"_r_{g}") for g in group],
+    same = [local[c].eqNullSafe(offsets[c]) for c in (*group, "_pid")]
+    ranks = local.join(offsets, same).select(
+        *[local[g].alias(f"_r_{g}") for g in group],
         F.col(order_col).alias(f"_r_{order_col}"),
         (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(rank_name),
     )

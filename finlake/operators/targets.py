@@ -9,13 +9,15 @@ symbol holding a large share of all targets does not pin its rows to one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.columns import (bullish, day_text_or_na, fixed_text, nan_to_null,
                                        parse_utc_timestamp, plain_number, text_or_na)
-from finlake.operators.keys import anti_join_keys, first_per_key_counted, rank_in_group
+from finlake.operators.keys import (anti_join_keys, first_per_key_counted, previous_in_group,
+                                    rank_in_group)
 
 TARGET_KEY = ("symbol", "published_date", "analyst_key", "price_target")
 
@@ -24,8 +26,8 @@ TARGET_COLUMNS = ("symbol", "published_date", "news_url", "news_title", "analyst
                   "news_base_url", "analyst_company")
 
 
-def parse_price_targets(records: DataFrame) -> DataFrame:
-    """Price-target payload records as the eleven typed columns, keyed by (response_id, pos).
+def parse_price_targets(records: DataFrame, keep: Sequence[str] = ("response_id", "pos")) -> DataFrame:
+    """Price-target payload records as the eleven typed columns, after the columns in ``keep``.
 
     Missing analyst name and company become ''; ``news_base_url`` becomes '' only when the
     key is absent.  Non-numeric prices and unreadable times become null.
@@ -33,8 +35,7 @@ def parse_price_targets(records: DataFrame) -> DataFrame:
     r = records.filter(F.col("feed") == "price_target_news")
     rec = F.col("record")
     return r.select(
-        "response_id",
-        "pos",
+        *keep,
         rec.getItem("symbol").alias("symbol"),
         parse_utc_timestamp(rec.getItem("publishedDate")).alias("published_date"),
         rec.getItem("newsURL").alias("news_url"),
@@ -183,3 +184,61 @@ def target_quantiles_approx(stored: DataFrame, accuracy: int = 10000) -> DataFra
         F.percentile_approx("upside", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     return q.select("symbol", "n", F.col("_q")[0].alias("p25_upside"),
                     F.col("_q")[1].alias("p50_upside"), F.col("_q")[2].alias("p75_upside"))
+
+
+def target_revisions(stored: DataFrame) -> DataFrame:
+    """Each analyst's targets on a company in order of time, held against the one just before.
+
+    Repeated events count once.  ``target`` is the split-adjusted price target; events without one,
+    without a time or without an analyst are left out.  ``change`` is relative, and null without a
+    previous target or after one of zero.
+    """
+    events = distinct_targets(stored).withColumn("target", nan_to_null("adj_price_target")).filter(
+        "published_date is not null and analyst_name <> '' and target is not null").select(
+        "ingest_seq", "symbol", "analyst_name", "published_date", "target")
+    before = F.col("previous.target")
+    direction = (F.when(before.isNull(), "initiated").when(F.col("target") > before, "raised")
+                 .when(F.col("target") < before, "lowered").otherwise("maintained"))
+    return previous_in_group(events, ["symbol", "analyst_name"], ["published_date", "ingest_seq"],
+                             ["target"]).select(
+        *events.columns, before.alias("previous_target"),
+        F.when(before != 0, F.col("target") / before - 1).alias("change"), direction.alias("direction"))
+
+
+def filed_quarters(quarters: DataFrame) -> DataFrame:
+    """For every company the latest quarter known, by time: valid ``since`` a day and before ``until``.
+
+    A quarter counts from the day after its ``fillingdate`` on.  One filed late does not replace a
+    newer quarter.
+    """
+    steps = quarters.filter("fillingdate is not null").groupBy(
+        "symbol", F.date_add("fillingdate", 1).alias("since")).agg(
+        F.max(F.struct(*(["date"] + [c for c in quarters.columns if c not in ("symbol", "date")]))).alias("quarter"))
+    time = Window.partitionBy("symbol").orderBy("since")  # at most one row a day
+    return steps.select("symbol", "since", F.lead("since").over(time).alias("until"),
+                        F.max("quarter").over(time).alias("quarter"))
+
+
+def target_fundamentals(stored: DataFrame, quarters: DataFrame) -> DataFrame:
+    """Every price target with the latest quarterly results filed before its day.
+
+    ``quarters`` has one row per ``symbol`` and ``date`` with ``fillingdate`` and figures, which are
+    null where no quarter was known.  The times for which a quarter was the latest are cut into
+    months, so both sides meet by company and month, and a target meets exactly one of them.
+    """
+    day = F.to_date("published_date")
+    span = stored.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    month = lambda d: F.trunc(d, "month")
+    known = filed_quarters(quarters).crossJoin(F.broadcast(span)).withColumns({
+        "_from": F.greatest("since", "first"),
+        "_to": F.least(F.coalesce(F.date_sub("until", 1), "last"), "last")}).filter("_from <= _to")
+    known = known.select(
+        F.col("symbol").alias("_symbol"), "since", "until", "quarter",
+        F.explode(F.sequence(month("_from"), month("_to"), F.expr("interval 1 month"))).alias("_month"))
+    targets = stored.select("ingest_seq", "symbol", "published_date", "price_target", day.alias("_day"))
+    met = ((F.col("symbol") == F.col("_symbol")) & (month("_day") == F.col("_month"))
+           & (F.col("_day") >= F.col("since")) & (F.col("until").isNull() | (F.col("_day") < F.col("until"))))
+    figures = [c for c in quarters.columns if c not in ("symbol", "date")]
+    return targets.join(known, met, "left").select(
+        "ingest_seq", "symbol", "published_date", "price_target", F.col("quarter.date").alias("statement_date"),
+        *(F.col(f"quarter.{c}").alias(c) for c in figures))

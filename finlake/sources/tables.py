@@ -7,10 +7,13 @@ a feed that was never fetched yields nothing instead of failing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from finlake.schemas import table_schema
+from finlake.session import work_dir
 
 
 def table_path(base: str, name: str) -> str:
@@ -39,6 +42,25 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], table_schema(name))
 
 
+def read_layers(spark: SparkSession, folders: Sequence[str], name: str) -> DataFrame:
+    """One table whose rows lie in several folders, so that a load can add rows to a table that it
+    must not write to."""
+    found = [read_if_stored(spark, table_path(folder, name)) for folder in folders]
+    out = empty_table(spark, name)
+    for part in found:
+        if part is not None:
+            out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def write_once(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back, so that
+    several readers see the same rows and none of them computes them again."""
+    path = work_dir(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_tables(spark: SparkSession, base: str, names) -> dict[str, DataFrame]:
     """Read several tables of one folder."""
     return {name: read_table(spark, base, name) for name in names}
