@@ -11,7 +11,7 @@ from finlake.jobs.common import table
 from finlake.operators import requests as plan
 from finlake.operators import staging
 from finlake.operators.keys import anti_join_keys
-from finlake.operators.loads import counts_by_run
+from finlake.operators.loads import counts_by_run, fetched_metrics
 from finlake.operators.store import metric_rows
 from finlake.schemas import FEED_TABLES, STORE_DDL, TABLE_DDL, ddl_columns, table_schema
 from finlake.session import ensure_semantics, work_dir
@@ -168,21 +168,9 @@ def load_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def ratio_batch(responses: DataFrame) -> DataFrame:
     """Fetched ratio records as metric-store rows: last record per (symbol, date)."""
-    records = response_records(responses, feeds=["ratios"], with_numbers=True, normalize=True)
-    rows = records.select(
-        "response_id", "pos",
-        F.coalesce(F.col("record").getItem("symbol"), F.col("symbol")).alias("symbol"),
-        F.col("record").getItem("date").alias("_date"),
-        F.col("record").getItem("period").alias("period"),
-        staging.number_values(F.col("numbers")).alias("metric_values"))
-    from finlake.functions.columns import parse_day
-
-    rows = rows.withColumn("date", parse_day("_date")).drop("_date")
-    rows = rows.filter(F.col("symbol").isNotNull() & F.col("date").isNotNull())
-    last = rows.groupBy("symbol", "date").agg(
+    last = fetched_metrics(responses, ["ratios"]).groupBy("symbol", "date", "metric_type").agg(
         F.max_by(F.struct("period", "metric_values"), F.struct("response_id", "pos")).alias("_r"))
-    return last.select("symbol", "date", F.lit("ratio").alias("metric_type"), "_r.period",
-                       "_r.metric_values")
+    return last.select("symbol", "date", "metric_type", "_r.period", "_r.metric_values")
 
 
 def upsert_metrics(spark: SparkSession, base: str) -> DataFrame:

@@ -80,6 +80,16 @@ def refresh_peers_upsert(spark: SparkSession, base: str) -> DataFrame:
     return merged
 
 
+def peers_with_data(spark: SparkSession, base: str) -> DataFrame:
+    """The peer comparison after refreshing the peer graph and loading the peers' statements, which
+    the response archive answers."""
+    from finlake.plans.loads import refresh_peers_with_data
+    from finlake.sources.rest import from_archive
+
+    responses = table(spark, base, "api_responses")
+    return refresh_peers_with_data(spark, responses, from_archive(responses), work_dir(spark, "warehouse"), [base])
+
+
 def peer_load_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per symbol, edges inserted, updated and skipped by a peer upsert."""
     records = response_records(table(spark, base, "api_responses"), feeds=["stock_peers"])
@@ -111,7 +121,6 @@ def refresh_peers_replace(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-
 # Reference SQL (DuckDB) for the peer comparison over the same tables.
 PEER_COMPARISON_SQL = """
 WITH r AS (

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from finlake.feeds import FEEDS
 from finlake.functions.columns import parse_day, year_end
 from finlake.operators.keys import anti_join_keys
-from finlake.operators.staging import typed_records
+from finlake.operators.staging import number_values, typed_records
 from finlake.operators.targets import TARGET_KEY, parse_price_targets, with_target_key
-from finlake.schemas import table_schema
+from finlake.schemas import NUMERIC_FEEDS, table_schema
 from finlake.sources.responses import response_records
 
 PLACE = ("batch_id", "response_id", "pos")  # order of arrival
@@ -101,3 +101,21 @@ def counts_by_run(responses: DataFrame, outcomes: DataFrame, failed: Sequence[st
     known = ~F.col("feed").isin(list(failed)) if failed else F.lit(True)
     return runs.join(found, ["batch_id", "feed"], "left").select("batch_id", "feed", *(
         F.when(known, F.coalesce(c, F.lit(0))).alias(c) for c in ("received", "rejected", "inserted", "skipped")))
+
+
+METRIC_TYPES = {name: kind for table, kind in NUMERIC_FEEDS for name, f in FEEDS.items() if f.table == table}
+
+
+def fetched_metrics(responses: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """Records of numeric feeds as rows of the metric store, with their ``response_id`` and ``pos``.
+
+    All JSON numbers of a record are its measures.  Records without a symbol or a day are left out.
+    """
+    records = response_records(responses, feeds=list(feeds), with_numbers=True, normalize=True)
+    own = F.col("record")
+    kind = F.create_map(*(F.lit(x) for f in feeds for x in (f, METRIC_TYPES[f])))
+    return records.select(
+        "response_id", "pos", F.coalesce(own["symbol"], "symbol").alias("symbol"),
+        parse_day(own["date"]).alias("date"), kind[F.col("feed")].alias("metric_type"),
+        own["period"].alias("period"), number_values(F.col("numbers")).alias("metric_values")).filter(
+        "symbol is not null and date is not null")

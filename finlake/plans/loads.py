@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.feeds import FEEDS
-from finlake.functions.columns import parse_day
+from finlake.functions.columns import parse_day, parse_leading_day
 from finlake.jobs.common import RUN_DATE, RUN_TS
+from finlake.jobs.peers import upsert_peer_graph
 from finlake.operators import loads
-from finlake.operators.peers import upsert_peers
+from finlake.operators.peers import BACKFILL_FEEDS, backfill_requests, peer_comparison, upsert_peers
 from finlake.operators.store import append_new_keys, fold_financial_metrics, fold_text_metrics
 from finlake.schemas import (FINANCIAL_METRICS_DDL, NUMERIC_FEEDS, TEXT_FEEDS, TEXT_METRICS_DDL,
                              table_schema)
-from finlake.sources.tables import read_layers, table_path, write_once
+from finlake.sources.rest import as_archive_rows
+from finlake.sources.tables import read_layers, read_top_layer, table_path, write_once
 
 
 @dataclass
@@ -71,12 +73,13 @@ def load_runs(spark: SparkSession, responses: DataFrame, warehouse: str, below:
     def load(feed: str) -> tuple[str, DataFrame | None, DataFrame | None, str | None]:
         table = FEEDS[feed].table
         try:
-            stored = read_layers(spark, layers, table)
             if feed == "stock_peers":
+                stored = read_top_layer(spark, layers, table)
                 judged = write_once(loads.judge_edges(records, stored), f"judged-{feed}")
                 upsert_peers(stored, judged.filter("outcome in ('inserted', 'updated')"), run_ts).write.mode(
                     "errorifexists").parquet(table_path(warehouse, table))
                 return feed, judged, None, None
+            stored = read_layers(spark, layers, table)
             judged = write_once(loads.judge_records(
                 loads.feed_rows(records, feed, read_day), stored, table), f"judged-{feed}")
             return feed, judged, _append_new(spark, judged, stored, table, warehouse), None
@@ -109,3 +112,30 @@ def load_runs(spark: SparkSession, responses: DataFrame, warehouse: str, below:
         append_new_keys(spark, fold_text_metrics(texts, run_date), table_path(warehouse, "text_metrics"),
                         TEXT_METRICS_DDL)
     return out
+
+
+def refresh_peers_with_data(spark: SparkSession, peer_lists: DataFrame,
+                            fetch: Callable[[DataFrame], DataFrame], warehouse: str,
+                            below: Sequence[str] = (), run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Refresh the peer graph, fetch and load the statements of every peer, and compare the peers.
+
+    ``fetch`` turns the planned requests into responses, as :func:`finlake.sources.rest.from_service`
+    and :func:`finlake.sources.rest.from_archive` do.  The new graph is written to ``warehouse``,
+    which must not have one yet.  Returns the comparison of :func:`peer_comparison`.
+    """
+    layers = [*below, warehouse]
+    edges, _ = upsert_peer_graph(spark, read_top_layer(spark, layers, "stock_peers"), peer_lists,
+                                 table_path(warehouse, "stock_peers"), run_ts)
+    none = F.lit(None).cast("int")
+    requests = backfill_requests(edges).select("request_key", "feed", F.col("peer_symbol").alias("symbol"),
+                                               none.alias("year"), none.alias("quarter"), "period")
+    answers = fetch(requests)
+    if "response_id" not in answers.columns:
+        answers = as_archive_rows(answers, 0)
+    # One run: the first response wins, whatever run an archived one came from.
+    answers = write_once(answers.withColumn("batch_id", F.lit(0).cast("long")), "peer-responses")
+    done = load_runs(spark, answers, warehouse, below, BACKFILL_FEEDS, parse_leading_day)
+    if done.failed:
+        raise RuntimeError(f"peer statements did not load: {done.failed}")
+    return peer_comparison(edges, read_layers(spark, layers, "financial_ratios"),
+                           read_layers(spark, layers, "income_statements"))

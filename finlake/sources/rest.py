@@ -7,23 +7,21 @@ to ``rate_per_task`` requests per second, so the overall rate is bounded by
 ``partitions * rate_per_task``.
 
 The transport is injected: :class:`HttpTransport` calls the service over HTTPS with a
-key read from an environment variable on the executor (never stored in a column);
-:class:`ReplayTransport` serves recorded responses from a folder.  Because a retried
-task repeats its requests, callers write the responses once (see
+key read from an environment variable on the executor (never stored in a column).
+Because a retried task repeats its requests, callers write the responses once (see
 :func:`finlake.sources.files.write_archive`) and read them back, so a recomputed plan
-never fetches again.
+never fetches again.  Plans take any function from requests to responses: the service
+(:func:`from_service`) or an archive of earlier responses (:func:`from_archive`).
 """
 
 from __future__ import annotations
 
-import glob
-import json
 import os
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -31,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.feeds import FEEDS
+from finlake.operators.requests import request_params
 
 RESPONSE_DDL = (
     "request_key STRING, feed STRING, symbol STRING, year INT, quarter INT, period STRING, "
@@ -62,25 +61,6 @@ class HttpTransport:
             return 0, None, f"{type(exc).__name__}: {exc}"
 
 
-@dataclass(frozen=True)
-class ReplayTransport:
-    """Serves recorded responses from ``folder``, one JSON-lines part per request key
-    under ``request_key=<key>/`` with fields ``status``, ``body`` and ``error``.  A request
-    without a recording answers 404."""
-
-    folder: str
-
-    def __call__(self, feed: str, params: dict[str, str], key: str = "") -> tuple[int, str | None, str | None]:
-        parts = sorted(glob.glob(os.path.join(self.folder, f"request_key={key}", "*.json")))
-        for part in parts:
-            with open(part, encoding="utf-8") as fh:
-                line = fh.readline()
-            if line.strip():
-                rec = json.loads(line)
-                return int(rec.get("status", 200)), rec.get("body"), rec.get("error")
-        return 404, None, "no recording"
-
-
 def fetch_responses(requests: DataFrame, transport, partitions: int = 8,
                     rate_per_task: float = 1.0) -> DataFrame:
     """Fetch every request (``request_key, feed, symbol, year, quarter, period, params``).
@@ -88,7 +68,6 @@ def fetch_responses(requests: DataFrame, transport, partitions: int = 8,
     Output: one row per request with ``status, body, error, fetched_at``.
     """
     cols = ["request_key", "feed", "symbol", "year", "quarter", "period", "params"]
-    replay = isinstance(transport, ReplayTransport)
     min_gap = 1.0 / rate_per_task if rate_per_task > 0 else 0.0
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,10 +80,7 @@ def fetch_responses(requests: DataFrame, transport, partitions: int = 8,
                     time.sleep(wait)
                 last = time.monotonic()
                 params = dict(row.params) if row.params is not None else {}
-                if replay:
-                    status, body, error = transport(row.feed, params, row.request_key)
-                else:
-                    status, body, error = transport(row.feed, params)
+                status, body, error = transport(row.feed, params)
                 out.append((row.request_key, row.feed, row.symbol,
                             None if pd.isna(row.year) else int(row.year),
                             None if pd.isna(row.quarter) else int(row.quarter), row.period,
@@ -127,3 +103,26 @@ def as_archive_rows(responses: DataFrame, batch_id: int, first_id: int = 0) -> D
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         "feed", "symbol", "year", "quarter", "period", "request_key", "status", "body", "error",
         "fetched_at")
+
+
+def from_service(transport, partitions: int = 8, rate_per_task: float = 1.0
+                 ) -> Callable[[DataFrame], DataFrame]:
+    """Answers planned requests (``request_key, feed, symbol, year, quarter, period``) by fetching them."""
+    def fetch(requests: DataFrame) -> DataFrame:
+        params = request_params(requests).select("request_key", "params")
+        return fetch_responses(requests.join(params, "request_key"), transport, partitions, rate_per_task)
+
+    return fetch
+
+
+def from_archive(archive: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Answers planned requests from archived responses, without fetching.
+
+    A request gets every response of its feed, symbol and period, whatever year it was for.
+    """
+    def find(requests: DataFrame) -> DataFrame:
+        asked = requests.select("feed", "symbol", "period").distinct()
+        same = [archive[c].eqNullSafe(asked[c]) for c in asked.columns]
+        return archive.join(asked, same, "left_semi")
+
+    return find

@@ -53,6 +53,15 @@ def read_layers(spark: SparkSession, folders: Sequence[str], name: str) -> DataF
     return out
 
 
+def read_top_layer(spark: SparkSession, folders: Sequence[str], name: str) -> DataFrame:
+    """A table that is always written as a whole, from the last of several folders that has it."""
+    for folder in reversed(folders):
+        found = read_if_stored(spark, table_path(folder, name))
+        if found is not None:
+            return found
+    return empty_table(spark, name)
+
+
 def write_once(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back, so that
     several readers see the same rows and none of them computes them again."""

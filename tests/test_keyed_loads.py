@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from finlake.feeds import FEEDS
 from finlake.jobs import ingest
 from finlake.operators.loads import counts_by_run
-from finlake.plans.loads import load_runs
+from finlake.plans.loads import load_runs, refresh_peers_with_data
 from finlake.session import work_dir
+from finlake.sources.rest import from_service
 from finlake.sources.tables import read_layers, read_table
 
 
@@ -133,3 +134,26 @@ def test_a_second_load_inserts_nothing_and_a_broken_table_stops_no_other(spark,
     assert "balance_sheet_statement" in partly.failed and partly.inserted["income_statements"].count() == new
     counts = {r["feed"]: r["received"] for r in counts_by_run(responses, partly.outcomes, list(partly.failed)).collect()}
     assert counts["balance_sheet_statement"] is None and counts["income_statement"] is not None
+
+
+def test_peers_get_their_statements_from_the_service(spark):
+    edges = "symbol string, peer_symbol string, company_name string, updated_at timestamp_ntz"
+    base = work_dir(spark, "tables")
+    spark.createDataFrame([("AAA", "OLD", "Old", None)], edges).write.parquet(f"{base}/stock_peers.parquet")
+    spark.createDataFrame([(1, "OLD", dt.date(2020, 1, 1), 0.1)], "ingest_seq long, symbol string, date date, "
+                          "netprofitmargin double").write.parquet(f"{base}/financial_ratios.parquet")
+    lists = spark.createDataFrame([(1, 1, "stock_peers", "AAA", 200, '[{"symbol": "NEW"}, {"symbol": "NONE"}]')],
+                                  "response_id long, batch_id long, feed string, symbol string, status int, body string")
+
+    def answer(feed, params):  # an invented service that knows one company
+        if params["symbol"] != "NEW" or params["period"] != "annual":
+            return 404, None, "unknown"
+        number = {"ratios": "netProfitMargin", "income_statement": "revenue"}.get(feed, "other")
+        return 200, json.dumps([{"date": "2024-12-31", number: 7}, {"date": "2023-12-31", number: 6}]), None
+
+    fetch, warehouse = from_service(answer, 2, 1e6), work_dir(spark, "warehouse")
+    first = refresh_peers_with_data(spark, lists, fetch, warehouse, [base])
+    rows = {tuple(r) for r in first.select("symbol", "peer_symbol", "date", "netprofitmargin", "revenue").collect()}
+    assert rows == {("AAA", "OLD", dt.date(2020, 1, 1), 0.1, None), ("AAA", "NEW", dt.date(2024, 12, 31), 7.0, 7.0)}
+    again = refresh_peers_with_data(spark, lists, fetch, work_dir(spark, "warehouse"), [base, warehouse])
+    assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))

@@ -1,6 +1,9 @@
 """Response parsing and typed loads on rows built here and on the stored tables."""
 
+import io
 import json
+import urllib.error
+import urllib.request
 import uuid
 
 import pytest
@@ -11,6 +14,7 @@ from finlake.operators.requests import select_symbols
 from finlake.operators.store import fold_financial_metrics, fold_text_metrics
 from finlake.operators.targets import parse_price_targets
 from finlake.plans.refresh import full_refresh, reload_staged
+from finlake.sources.rest import HttpTransport, from_service
 from finlake.schemas import NUMERIC_FEEDS, TEXT_FEEDS
 from finlake.session import checkpoint_root
 from finlake.sources.responses import response_records, stamp_metadata
@@ -82,10 +86,41 @@ def test_a_second_full_run_changes_nothing(spark):
     root = f"{checkpoint_root(spark)}/refresh-{uuid.uuid4().hex}"
     symbols = spark.createDataFrame([("ABC",)], "symbol string")
     counts = [{r[0]: r[1] for r in full_refresh(
-        spark, symbols, canned, f"{root}/warehouse", f"{root}/archive", batch, partitions=2,
-        rate_per_task=1e6).collect()} for batch in (1, 1000)]
+        spark, symbols, from_service(canned, 2, 1e6), f"{root}/warehouse", f"{root}/archive",
+        batch).collect()} for batch in (1, 1000)]
     assert counts[0] == counts[1]
     assert counts[0]["price_target_news"] == 1 and counts[0]["income_statements"] > 1
     kept = spark.read.json(f"{root}/archive")
     assert kept.count() == kept.select("request_key").distinct().count()
     assert kept.filter("body = 'null'").count() == 0
+
+
+def test_a_run_without_any_answer_is_an_error(spark):
+    root = f"{checkpoint_root(spark)}/refresh-{uuid.uuid4().hex}"
+    refused = lambda feed, params: (503, None, "unavailable")
+    with pytest.raises(RuntimeError, match="no successful response"):
+        full_refresh(spark, spark.createDataFrame([("ABC",)], "symbol string"), from_service(refused, 2, 1e6),
+                     f"{root}/warehouse", f"{root}/archive", 1)
+
+
+def test_requests_to_the_service(monkeypatch):
+    asked = []
+
+    class Answer(io.BytesIO):
+        status = 200
+
+    def answer(url, timeout):
+        asked.append(url)
+        if "year=2020" in url:
+            raise urllib.error.HTTPError(url, 402, "payment required", {}, None)
+        if "year=2021" in url:
+            raise TimeoutError("too slow")
+        return Answer("[é]".encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    monkeypatch.setenv("SERVICE_KEY", "made-up")  # invented for the test
+    call = HttpTransport("https://service.example/v1/", "SERVICE_KEY")
+    assert call("income_statement", {"symbol": "A&B", "year": "2024"}) == (200, "[é]", None)
+    assert asked == ["https://service.example/v1/income-statement?symbol=A%26B&year=2024&apikey=made-up"]
+    assert call("income_statement", {"year": "2020"}) == (402, None, "payment required")
+    assert call("income_statement", {"year": "2021"}) == (0, None, "TimeoutError: too slow")
