@@ -10,52 +10,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.llm.common import read, text_or_empty
+from finlake.llm.word_bpe import WordTokenizer
 
 WINDOW = 2048
 END_ID = 1
 # One pool of pieces is sorted and packed at a time; it is bounded by tokens, not by documents.
 POOL_TOKENS = 6_000_000
 CARRIED_WINDOWS = 256
-_CACHED_WORDS = 300_000
+_BYTES_AT_ONCE = 1_000_000
 
 PIECE = ("struct<doc_id:bigint,start:bigint,length:bigint,doc_tokens:bigint,offset:bigint>")
 
-_tokenizers: dict[str, tuple[object, dict[bytes, bytes]]] = {}
+_tokenizers: dict[str, WordTokenizer] = {}
 
 
 def word_ids(text: Column, vocabulary: str) -> Column:
     """Packed little-endian unsigned 32-bit ids of a text under a ``tokenizers`` file whose
     vocabulary drops white space, so that words can be looked up one by one.
 
-    Every distinct word is tokenized once and then remembered.  Special tokens written in a
-    text are ordinary text.  Null gives null.
+    Special tokens written in a text are ordinary text.  Null gives null.
     """
     @F.arrow_udf("binary")
     def tokenize(texts: pa.Array) -> pa.Array:
         if vocabulary not in _tokenizers:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-
-            made = Tokenizer.from_file(vocabulary)
-            made.encode_special_tokens = True
-            _tokenizers[vocabulary] = made, {}
-        tokenizer, known = _tokenizers[vocabulary]
-        out = []
+            _tokenizers[vocabulary] = WordTokenizer(vocabulary)
+        out, part, held = [], [], 0
         for text in texts.cast(pa.large_binary()):
-            if not text.is_valid:
-                out.append(None)
-                continue
-            words = text.as_py().split()
-            new = [w for w in set(words) if w not in known]
-            if new:
-                if len(known) > _CACHED_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                for word, found in zip(new, tokenizer.encode_batch_fast(
-                        [w.decode() for w in new], add_special_tokens=False)):
-                    known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-            out.append(b"".join(map(known.__getitem__, words)))
-        return pa.array(out, pa.binary())
+            part.append(text.as_py())
+            held += len(part[-1] or b"")
+            if held > _BYTES_AT_ONCE:
+                out += _tokenizers[vocabulary].encode(part)
+                part, held = [], 0
+        return pa.array(out + _tokenizers[vocabulary].encode(part), pa.binary())
 
     return tokenize(text)
 

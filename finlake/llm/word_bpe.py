@@ -16,7 +16,7 @@ import regex
 LATIN = 0x250  # characters below have one lower-case form each, but for the one left out here
 DOTTED_I = "İ"
 LONGEST = 64  # bytes of a word that is merged in rounds
-REMEMBERED = 1_000_000  # words
+REMEMBERED = 300_000  # words; as many older ones are kept until they are asked for again
 WHITE, LETTER, NUMBER, OTHER = range(4)
 _NO_RANK = np.iinfo(np.int32).max
 
@@ -52,6 +52,7 @@ class WordTokenizer:
         order = np.argsort(pairs[:, 0])
         self.pairs, self.ranks, self.joined = pairs[order, 0], order.astype(np.int32), pairs[order, 1]
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def merge(self, words: list[str]) -> list[bytes]:
         """Packed ids of simple words."""
@@ -117,8 +118,9 @@ class WordTokenizer:
         """Packed little-endian unsigned 32-bit ids of each text; null stays null."""
         split = [t.split() if t is not None else None for t in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*filter(None, split)) - self.known.keys())
-        if new:
-            self.learn(new)
+            self.known, self.older = {}, self.known
+        new = set().union(*filter(None, split)) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((word, self.older[word]) for word in again)
+        self.learn(list(new - again))
         return [None if words is None else b"".join(map(self.known.__getitem__, words)) for words in split]
