@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from finlake.llm.common import materialize, read
 
 EDITS = 2
-SHORTEST = 20  # characters; shorter lines (headings, list marks) are left alone
+SHORTEST = 20  # characters; shorter lines are only compared exactly, since headings may be alike
+# A short line that at least so many documents hold is taken for a menu entry or the like.
+SHORT_LINE_HOLDERS = 10
 # Lines of at least so many words may differ in so many of them.
 WORD_EDITS = ((12, 1), (24, 2))
 _FEW = 200_000
@@ -192,11 +194,28 @@ def repeated_but_for_words(lines: DataFrame) -> DataFrame:
         for least, edits in WORD_EDITS))
 
 
+def common_short_lines(docs: DataFrame, holders: int = SHORT_LINE_HOLDERS) -> DataFrame:
+    """Per document its short lines that at least ``holders`` documents hold: those in ``leading``
+    are there for the first time, those in ``repeated`` are not."""
+    length = F.char_length
+    short = F.filter(F.transform(F.split("text", "\n"), _content),
+                     lambda line: (length(line) > 0) & (length(line) < SHORTEST))
+    held = docs.filter("doc_id is not null").select("doc_id", F.explode(F.array_distinct(short)).alias("line"))
+    common = materialize(held.groupBy("line").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("first")).filter(
+        F.col("holders") >= holders).drop("holders"), "common-short-lines")
+    mine = F.col("doc_id") == F.col("first")
+    return held.join(_few(common), "line").groupBy("doc_id").agg(
+        F.collect_list(F.when(mine, F.col("line"))).alias("leading"),
+        F.collect_list(F.when(~mine, F.col("line"))).alias("repeated"))
+
+
 def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """Keep of all lines of ``docs`` those that no earlier line equals or resembles.
 
-    Lines are ordered by document id and place.  White space around a line is ignored, and lines
-    of fewer than 20 characters always stay.  Null texts stay null, and rows without an id are
+    Lines are ordered by document id and place.  White space around a line is ignored.  Lines
+    of fewer than 20 characters go only if they equal an earlier one and at least
+    ``SHORT_LINE_HOLDERS`` documents hold them.  Null texts stay null, and rows without an id are
     passed on as they are.  Returns the columns of ``docs`` in a struct ``row``, with ``text``
     (what is left), ``n_lines`` and ``n_removed``.
     """
@@ -204,10 +223,17 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     first = (_lines(docs).groupBy(F.xxhash64("line").alias("h"), F.hash("line").alias("g"))
              .agg(F.min(F.struct("doc_id", "pos")).alias("at")).select("at.*")
              .groupBy("doc_id").agg(F.collect_set("pos").alias("own")))
-    line_kept = lambda own: lambda line, i: (F.char_length(_content(line)) < SHORTEST) | own(i)
+
+    def short_kept(line: Column, i: Column) -> Column:
+        place = F.array_position(F.transform("lines", _content), line) - 1
+        has = lambda lines: F.coalesce(F.array_contains(lines, line), F.lit(False))
+        return (F.char_length(line) < SHORTEST) & F.when(has("repeated"), False).when(
+            has("leading"), i == place).otherwise(True)
+
+    line_kept = lambda own: lambda line, i: short_kept(_content(line), i) | own(i)
     unique = materialize(
-        docs.join(first, "doc_id", "left").select(
-            "row", "doc_id", F.split("text", "\n").alias("lines"), "own").select(
+        docs.join(first, "doc_id", "left").join(common_short_lines(docs), "doc_id", "left").select(
+            "row", "doc_id", F.split("text", "\n").alias("lines"), "own", "leading", "repeated").select(
             "row", "doc_id", F.size(F.coalesce("lines", F.array())).alias("n_lines"),
             F.when(F.col("doc_id").isNull(), F.col("lines")).otherwise(F.filter("lines", line_kept(
                 lambda i: F.coalesce(F.array_contains("own", i), F.lit(False))))).alias("lines"))

@@ -78,3 +78,13 @@ def test_long_lines_may_differ_in_a_few_words(spark):
             signs[:9] + "abc" + signs[10:]]
     out = remove_repeated_lines(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
     assert {r["doc_id"] for r in out.select("row.doc_id", "n_removed").collect() if r["n_removed"]} == {5, 7, 9}
+
+
+def test_short_lines_go_if_many_documents_hold_them(spark):
+    # Invented pages: a menu entry on each, twice on the first, and a heading on a few.
+    docs = [(i, f"Read more \n{'Summary' if i < 4 else f'Part {i}'}\n\ntext {i}" + "\nRead more" * (i == 0))
+            for i in range(12)]
+    found = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    want = {i: text.replace("\nRead more", "") if i == 0 else text.removeprefix("Read more \n") for i, text in docs}
+    assert {r["row"]["doc_id"]: r["text"] for r in found} == want
+    assert sum(r["n_removed"] for r in found) == 12
