@@ -16,7 +16,7 @@ import regex
 LATIN = 0x250  # characters below have one lower-case form each, but for the one left out here
 DOTTED_I = "İ"
 LONGEST = 64  # bytes of a word that is merged in rounds
-REMEMBERED = 300_000  # words; as many older ones are kept until they are asked for again
+REMEMBERED = 120_000  # words; as many older ones are kept until they are asked for again
 WHITE, LETTER, NUMBER, OTHER = range(4)
 _NO_RANK = np.iinfo(np.int32).max
 
@@ -54,9 +54,9 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def merge(self, words: list[str]) -> list[bytes]:
+    def merge(self, words: list[bytes]) -> list[bytes]:
         """Packed ids of simple words."""
-        text = "\n".join(words).lower()
+        text = b"\n".join(words).decode().lower()
         letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         kind = self.kinds[letters]
         starts = (kind != np.append(WHITE, kind[:-1])) | (kind == NUMBER)
@@ -98,21 +98,21 @@ class WordTokenizer:
         cuts = 4 * np.append(0, np.cumsum(np.bincount(owner[place], minlength=len(words))))
         return [packed[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
-    def _by_library(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
+    def _by_library(self, words: list[bytes]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(
+            [w.decode() for w in words], add_special_tokens=False)]
 
     def learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words."""
-        simple, rest = [], []
-        for word in words:
+        def latin(word: bytes) -> bool:
             text = word.decode()
-            fits = len(word) <= LONGEST and b"'" not in word and (
-                word.isascii() or (max(text) < chr(LATIN) and DOTTED_I not in text))
-            (simple if fits else rest).append((word, text))
+            return max(text) < chr(LATIN) and DOTTED_I not in text
+
+        simple = [w for w in words if len(w) <= LONGEST and b"'" not in w and (w.isascii() or latin(w))]
+        rest = list(set(words).difference(simple)) if len(simple) < len(words) else []
         for some, ids in ((simple, self.merge), (rest, self._by_library)):
             if some:
-                self.known.update(zip((w for w, _ in some), ids([t for _, t in some])))
+                self.known.update(zip(some, ids(some)))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes | None]:
         """Packed little-endian unsigned 32-bit ids of each text; null stays null."""
