@@ -16,8 +16,8 @@ from finlake.operators.store import metric_rows
 from finlake.schemas import FEED_TABLES, STORE_DDL, TABLE_DDL, ddl_columns, table_schema
 from finlake.session import ensure_semantics, work_dir
 from finlake.sources import files
+from finlake.sources.responses import column_types, response_records
 from finlake.sources.responses import json_records as records_of
-from finlake.sources.responses import response_records
 from finlake.sources.responses import stamp_metadata as stamp
 from finlake.sources.tables import read_if_stored, table_path
 
@@ -84,18 +84,24 @@ def consolidate_feed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def master_union(spark: SparkSession, base: str) -> DataFrame:
-    """All feeds' records as one sparse text table: normalised names, identifiers first.
+    """All feeds' records as one sparse table: normalised names, identifiers first."""
+    return union_of_records(table(spark, base, "api_responses"))
 
-    The column set is the distinct normalised keys of all records (a schema-sized list).
+
+def union_of_records(responses: DataFrame) -> DataFrame:
+    """Every record of the responses in one table with a column for every name they use.
+
+    A column of numbers or of truth values has their type; any other, and one whose values
+    differ in type, is text.  So are identifiers, which requests may have filled in.
     """
-    fields = consolidated(table(spark, base, "api_responses"))
-    norm = fields.select("feed", "response_id", "pos",
-                         staging.normalized_record(F.col("fields")).alias("fields"))
-    names = sorted(r[0] for r in norm.select(F.explode(F.map_keys("fields"))).distinct().collect())
-    lead = [c for c in staging.IDENTIFIERS if c in names]
-    rest = [c for c in names if c not in lead]
-    return norm.select("response_id", "pos",
-                       *[F.col("fields").getItem(c).alias(c) for c in lead + rest])
+    fields = staging.normalized_record(F.col("fields"))
+    records = consolidated(responses).select("response_id", "pos", fields.alias("fields"))
+    # The records' names and types are as few as the columns.
+    types = {r["name"]: r["type"] for r in column_types(responses).collect()}
+    types |= dict.fromkeys((*staging.IDENTIFIERS, "bullish"), "STRING")
+    names = [*staging.IDENTIFIERS, *sorted(types.keys() - set(staging.IDENTIFIERS))]
+    return records.select("response_id", "pos", *(
+        F.col("fields").getItem(c).try_cast(types[c]).alias(c) for c in names))
 
 
 def master_preview(spark: SparkSession, base: str, rows: int = 100,
@@ -199,28 +205,32 @@ def append_tables(spark: SparkSession, staged: dict[str, DataFrame], target: str
                   parallel_jobs: int = 4) -> DataFrame:
     """Append each staged table in full to the table of the same name under ``target``.
 
-    The appends are independent Spark jobs and run concurrently.  A failing table is
-    reported with a null count and does not stop the others.
-    Output: ``table_name, rows_written`` (rows the target holds afterwards).
+    The appends are independent Spark jobs and run concurrently.  A table that fails keeps the rows it
+    had and does not stop the others; its ``rows_written`` is null, and ``error`` says why.
+    Output: ``table_name, rows_written`` (rows the target holds afterwards), ``error``.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    def append(name: str) -> tuple[str, int | None]:
+    def append(name: str) -> tuple[str, int | None, str | None]:
+        path = table_path(target, name)
         try:
-            staged[name].write.mode("append").parquet(table_path(target, name))
-            return name, spark.read.parquet(table_path(target, name)).count()
-        except Exception:
-            return name, None
+            stored = read_if_stored(spark, path)
+            if stored is not None and set(stored.dtypes) != set(staged[name].dtypes):
+                raise ValueError(f"the columns differ from those stored in {path}")
+            staged[name].write.mode("append").parquet(path)
+            return name, spark.read.parquet(path).count(), None
+        except Exception as exc:
+            return name, None, f"{type(exc).__name__}: {exc}"
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         report = list(pool.map(append, staged))
-    return spark.createDataFrame(report, "table_name STRING, rows_written BIGINT")
+    return spark.createDataFrame(report, "table_name STRING, rows_written BIGINT, error STRING")
 
 
 def append_feed_tables(spark: SparkSession, base: str) -> DataFrame:
     """Append the ten staged feed tables to empty targets and report rows per table."""
     staged = {name: table(spark, base, name) for name in FEED_TABLES}
-    return append_tables(spark, staged, work_dir(spark, "feed_tables"))
+    return append_tables(spark, staged, work_dir(spark, "feed_tables")).drop("error")
 
 
 def ensure_tables(spark: SparkSession, base: str) -> DataFrame:

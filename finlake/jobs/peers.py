@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finlake.jobs.analytics import TRAILING_TWELVE_MONTHS_SQL
 from finlake.jobs.common import RUN_TS, table
 from finlake.operators import peers
 from finlake.session import work_dir
@@ -45,6 +46,12 @@ def peer_margin_ranks(spark: SparkSession, base: str) -> DataFrame:
                                    table(spark, base, "financial_ratios"))
 
 
+def peer_valuation(spark: SparkSession, base: str) -> DataFrame:
+    """Each company valued at its peers' median sales multiple, against its share price."""
+    return peers.peer_valuation(*(table(spark, base, name) for name in (
+        "stock_peers", "income_statements", "enterprise_values")))
+
+
 def peer_edges(spark: SparkSession, base: str) -> DataFrame:
     """Edges parsed from every successful peer-list response."""
     records = response_records(table(spark, base, "api_responses"), feeds=["stock_peers"])
@@ -181,3 +188,23 @@ SELECT o.symbol, o.own_margin, count(mm.margin) AS group_size,
 FROM own o JOIN members x ON x.symbol = o.symbol LEFT JOIN m mm ON mm.symbol = x.member
 GROUP BY o.symbol, o.own_margin
 """
+
+# Reference SQL (DuckDB) for companies valued by their peers.
+PEER_VALUATION_SQL = f"""
+WITH s AS (SELECT symbol, arg_max(ttm_revenue, date) AS sales FROM ({TRAILING_TWELVE_MONTHS_SQL})
+           WHERE ttm_revenue IS NOT NULL GROUP BY symbol),
+q AS (SELECT symbol, {", ".join(f"CASE WHEN lower(CAST({c} AS VARCHAR)) <> 'nan' THEN {c} END AS {c}"
+                               for c in peers.QUOTE)}
+      FROM enterprise_values WHERE date IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC, ingest_seq) = 1),
+m AS (SELECT symbol, enterprisevalue / sales AS multiple FROM s JOIN q USING (symbol)
+      WHERE enterprisevalue > 0 AND sales > 0),
+p AS (SELECT e.symbol, count(m.multiple) AS peers, median(m.multiple) AS peer_multiple
+      FROM (SELECT DISTINCT symbol, peer_symbol FROM stock_peers) e
+      LEFT JOIN m ON m.symbol = e.peer_symbol AND e.peer_symbol <> e.symbol GROUP BY e.symbol)
+SELECT *, implied_price / nullif(stockprice, 0) - 1 AS upside FROM (
+  SELECT p.symbol, peers, peer_multiple, stockprice,
+         (peer_multiple * sales - addtotaldebt + minuscashandcashequivalents) / nullif(numberofshares, 0)
+           AS implied_price
+  FROM p LEFT JOIN s USING (symbol) LEFT JOIN q USING (symbol))
+"""

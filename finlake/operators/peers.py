@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.functions.columns import day_text_or_na, fixed_text, nan_to_null
+from finlake.functions.columns import day_text_or_na, fixed_text, nan_to_null, safe_ratio
 from finlake.operators.keys import latest_per_key, rank_in_group
+from finlake.operators.series import trailing_twelve_months
 
 MARGINS = (
     "grossprofitmargin",
@@ -25,6 +26,8 @@ MARGINS = (
     "netprofitmargin",
 )
 
+QUOTE = ("enterprisevalue", "addtotaldebt", "minuscashandcashequivalents", "numberofshares", "stockprice")
+
 EDGE_COLUMNS = ("symbol", "peer_symbol", "company_name", "updated_at")
 
 # Statement feeds planned for every peer, each annual and quarterly.
@@ -54,6 +57,31 @@ def peer_comparison(edges: DataFrame, ratios: DataFrame, income: DataFrame) -> D
     return out.select("symbol", "peer_symbol", "company_name", "date", *MARGINS, "revenue")
 
 
+def peer_valuation(edges: DataFrame, income: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Every symbol of the graph valued at the median sales multiple of its peers.
+
+    Sales are those of the latest four quarters known in full; price, debt, cash and shares come from
+    the latest dated quote.  A multiple needs an enterprise value and sales above zero, and a
+    company's own never counts.  Output: ``symbol, peers`` (with a multiple), ``peer_multiple``,
+    ``implied_price`` and ``upside`` over the share price, null where an input is missing.
+    """
+    sales = trailing_twelve_months(income).filter("ttm_revenue is not null").groupBy("symbol").agg(
+        F.max_by("ttm_revenue", "date").alias("sales"))
+    quote = latest_rows(quotes.filter("date is not null"), QUOTE).drop("date")
+    companies = sales.join(quote, "symbol", "full")
+    multiples = companies.filter("enterprisevalue > 0 and sales > 0").select(
+        F.col("symbol").alias("peer_symbol"), (F.col("enterprisevalue") / F.col("sales")).alias("multiple"))
+    pairs = edges.select("symbol", "peer_symbol").distinct()
+    valued = (pairs.filter("symbol <> peer_symbol").join(multiples, "peer_symbol").groupBy("symbol")
+              .agg(F.count("multiple").alias("peers"), F.median("multiple").alias("peer_multiple")))
+    value = (F.col("peer_multiple") * F.col("sales") - F.col("addtotaldebt")
+             + F.col("minuscashandcashequivalents"))
+    return (pairs.select("symbol").distinct().join(valued, "symbol", "left").join(companies, "symbol", "left")
+            .withColumn("implied_price", safe_ratio(value, "numberofshares"))
+            .select("symbol", F.coalesce("peers", F.lit(0)).alias("peers"), "peer_multiple", "implied_price",
+                    (safe_ratio("implied_price", "stockprice") - 1).alias("upside")))
+
+
 def _money_millions(c) -> F.Column:
     v = nan_to_null(c)
     return F.when(v.isNull() | (v == 0), F.lit("N/A")).otherwise(

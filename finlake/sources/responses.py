@@ -115,6 +115,22 @@ def response_records(responses: DataFrame, feeds: list[str] | tuple[str, ...] |
     return exploded.select(*out)
 
 
+def column_types(responses: DataFrame) -> DataFrame:
+    """Per column name of the successful responses' records, the type that holds all its values:
+    ``BIGINT``, ``DOUBLE`` or ``BOOLEAN`` where every value is such, else ``STRING``.
+
+    A number in quotes is text, so identifiers keep their leading zeros.
+    """
+    ensure_semantics(responses.sparkSession)
+    items = responses.filter("status = 200").select(F.explode(_elements(F.col("body"))).alias("item"))
+    values = items.select(F.explode(F.try_variant_get("item", "$", "map<string,variant>")).alias("key", "value"))
+    kinds = values.groupBy(normalized_name_col("key").alias("name")).agg(
+        F.schema_of_variant_agg("value").alias("kind"))
+    kind = F.col("kind")
+    return kinds.select("name", F.when(kind.isin("BIGINT", "BOOLEAN"), kind)
+                        .when(kind.rlike(_NUMBER_KIND), "DOUBLE").otherwise("STRING").alias("type"))
+
+
 def json_records(responses: DataFrame) -> DataFrame:
     """Records of every status-200 response: ``response_id, pos, feed, symbol, record``."""
     return response_records(responses).select("response_id", "pos", "feed", "symbol", "record")
