@@ -8,7 +8,8 @@ dealt out by their last bytes, and each share of the tree is built in memory, so
 with the corpus.
 
 Texts are scored in chunks.  A chunk asks for its distinct byte n-grams and words once, and meets
-the answers again in one group, so neither the tree nor the vocabulary is ever broadcast.
+the answers again in one group, so neither the tree nor the vocabulary is ever broadcast.  N-grams
+travel as one compressed array per chunk and share of the tree.
 """
 
 from __future__ import annotations
@@ -27,13 +28,14 @@ from finlake.llm.common import materialize, read, remainder_of_id, text_or_empty
 
 DEPTH = 6
 SHARED_DEPTH = 3  # contexts up to this length are joined across the shares of the tree
-GRAMS_AT_ONCE = 250_000
+BYTES_PER_SHARE = 1_500_000
 LEAST_SHARES = 12
 CHUNK_BYTES = 24_000_000
 LEAST_CHUNKS = 8
 _BYTES_AT_ONCE = 4_000_000
 # Neither byte occurs in UTF-8: contexts before the first byte of a text, and its end.
 _BEFORE, _END = b"\xfe", b"\xff"
+_QUESTION_COLUMNS = ["chunk", "share", "size", "grams", "counts", "word", "n"]
 
 
 def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -78,13 +80,57 @@ def _words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return (text, at, words) if empty < 0 else (text[at != empty], at[at != empty], words)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: the lowest byte of each, then the next one of each, and so on."""
+    bytewise = numbers.view(np.uint8).reshape(len(numbers), -1).T
+    return pa.compress(bytewise.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: pa.ChunkedArray, sizes: list[int], kind: type) -> np.ndarray:
+    width, parts = np.dtype(kind).itemsize, []
+    for data, size in zip(packed.to_pylist(), sizes):
+        bytewise = np.frombuffer(pa.decompress(data, size * width, codec="zstd"), np.uint8)
+        parts.append(np.ascontiguousarray(bytewise.reshape(width, size).T).view(kind).ravel())
+    return np.concatenate(parts)
+
+
+def _nearest_first(grams: np.ndarray) -> np.ndarray:
+    """N-grams with the bytes that the shares go by in front: in this order they compress best."""
+    near = 8 * SHARED_DEPTH + 8
+    return (grams & (1 << near) - 1) << 8 * (DEPTH - SHARED_DEPTH) | grams >> near
+
+
+def unpack_grams(table: pa.Table) -> np.ndarray:
+    turned, far = unpack(table.column("grams"), table.column("size").to_pylist(), np.int64), 8 * (DEPTH - SHARED_DEPTH)
+    return (turned & (1 << far) - 1) << 8 * SHARED_DEPTH + 8 | turned >> far
+
+
+def _share_of(context, shares: int):
+    """The share of the tree that holds a context of ``SHARED_DEPTH`` bytes, for columns and arrays."""
+    return context * 40_503 % 16_777_213 % shares
+
+
+def pack_grams(chunk: int, grams: np.ndarray, n: np.ndarray, shares: int) -> pa.Table:
+    """Distinct n-grams of a chunk and their training counts, one row per share of the tree."""
+    share = _share_of(grams >> 8 & (1 << 8 * SHARED_DEPTH) - 1, shares)
+    turned = _nearest_first(grams)
+    order = np.lexsort((turned, share))
+    found, starts = np.unique(share[order], return_index=True)
+    parts = np.split(order, starts[1:])
+    return pa.table({
+        "chunk": pa.array(np.full(len(found), chunk, np.int64)), "share": pa.array(found, pa.int64()),
+        "size": pa.array([len(p) for p in parts], pa.int64()),
+        "grams": pa.array([_pack(turned[p]) for p in parts], pa.binary()),
+        "counts": pa.array([_pack(n[p]) for p in parts], pa.binary())})
+
+
 def _texts(table: pa.Table) -> list[bytes]:
     return table.column("text").cast(pa.large_binary()).to_pylist()
 
 
-def _questions(table: pa.Table) -> pa.Table:
+def _questions(table: pa.Table, shares: int) -> pa.Table:
     """Distinct n-grams and words of a chunk, with their counts in its training texts."""
-    chunk, learnt, grams, counts = table.column("chunk")[0].as_py(), [], [], []
+    chunk, grams, counts = table.column("chunk")[0].as_py(), [], []
     train = table.column("train").to_numpy()
     for learn in (True, False):
         part = _texts(table.filter(pa.array(train == learn)))
@@ -95,22 +141,22 @@ def _questions(table: pa.Table) -> pa.Table:
             grams.append(found)
             counts.append(n * learn)
     found, at = np.unique(np.concatenate(grams), return_inverse=True)
-    learnt.append(np.bincount(at, np.concatenate(counts)))
+    asked = pack_grams(chunk, found, np.bincount(at, np.concatenate(counts)).astype(np.int64), shares)
     text, at, words = _words(table.column("text"))
-    learnt.append(np.bincount(at[train[text]], minlength=len(words)))
-    return pa.table({
-        "chunk": pa.array(np.full(len(found) + len(words), chunk, np.int64)),
-        "gram": pa.concat_arrays([pa.array(found), pa.nulls(len(words), pa.int64())]),
-        "word": pa.concat_arrays([pa.nulls(len(found), pa.string()), words.cast(pa.string())]),
-        "n": pa.array(np.concatenate(learnt).astype(np.int64))})
+    return pa.concat_tables([asked, pa.table({
+        "chunk": pa.array(np.full(len(words), chunk, np.int64)), "word": words.cast(pa.string()),
+        "n": pa.array(np.bincount(at[train[text]], minlength=len(words)).astype(np.int64))})],
+        promote_options="default").select(_QUESTION_COLUMNS)
 
 
 def _scores(texts: pa.Table, answers: pa.Table, tokens: int, distinct: int) -> pa.Table:
     """Score the texts of a chunk from the answers to its questions."""
     is_word = answers.column("word").is_valid()
     known = answers.filter(is_word)
-    grams = answers.filter(pc.invert(is_word)).sort_by("gram")
-    keys, values = grams.column("gram").to_numpy(), grams.column("value").to_numpy()
+    grams = answers.filter(pc.invert(is_word))
+    keys, values = unpack_grams(grams), unpack(grams.column("logs"), grams.column("size").to_pylist(), np.float32)
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order].astype(float)
     score = np.zeros(len(texts))
     for asked, starts, ends, number in _pieces(iter(_texts(texts))):
         coded = pc.dictionary_encode(pa.array(asked))
@@ -154,8 +200,11 @@ class _Share:
     A byte is eight decisions.  A decision's key is its context and, in the last byte, the bits before it.
     """
 
-    def __init__(self, grams: pa.Table) -> None:
-        gram, n = grams.column("gram").to_numpy(), np.tile(grams.column("n").to_numpy(), 8)
+    def __init__(self, asked: pa.Table) -> None:
+        # Several chunks may ask for one n-gram; ``places`` tells where each finds its answers.
+        gram, self.places = np.unique(unpack_grams(asked), return_inverse=True)
+        counts = unpack(asked.column("counts"), asked.column("size").to_pylist(), np.int64)
+        n = np.tile(np.bincount(self.places, counts), 8)
         byte = gram & 255
         keys = np.concatenate([gram - byte + (byte >> 8 - i) + (1 << i) for i in range(8)])
         self.bit = np.concatenate([byte >> 7 - i & 1 for i in range(8)])
@@ -189,32 +238,32 @@ class _Share:
         return np.log(np.where(self.bit == 1, one, 1 - one)).reshape(8, -1).sum(0)
 
 
-def _shared_counts(grams: pa.Table) -> pa.Table:
-    share = _Share(grams)
+def _shared_counts(asked: pa.Table) -> pa.Table:
+    share = _Share(asked)
     return pa.table({"context": share.keys >> 8, "node": (share.keys & 255).astype(np.int32),
                      "n0": share.n0, "n1": share.n1, "split": share.split})
 
 
-def _gram_values(grams: pa.Table, shared: pa.Table) -> pa.Table:
-    share = _Share(grams)
+def _gram_values(asked: pa.Table, shared: pa.Table) -> pa.Table:
+    share = _Share(asked)
     keys = shared.column("context").to_numpy() << 8 | shared.column("node").to_numpy()
     order = np.argsort(keys)
     order = order[np.searchsorted(keys, share.keys, sorter=order)]
-    return pa.table({"gram": grams.column("gram"), "value": share.values(
-        *(shared.column(c).to_numpy()[order] for c in ("before", "mixed", "left")))})
+    values = share.values(*(shared.column(c).to_numpy()[order] for c in ("before", "mixed", "left")))
+    answers = values.astype(np.float32)[share.places]
+    ends = np.cumsum(asked.column("size").to_numpy())
+    return asked.select(["chunk", "size", "grams"]).append_column(
+        "logs", pa.array([_pack(part) for part in np.split(answers, ends[:-1])], pa.binary()))
 
 
-def predict(grams: DataFrame) -> DataFrame:
+def predict(asked: DataFrame, shares: int) -> DataFrame:
     """Natural log probability of every n-gram's byte after its context.
 
-    ``grams`` has distinct packed ``gram`` values and their training counts ``n``, which may be
-    0.  A decision whose longer contexts were never seen stops at the longest one that was.
+    ``asked`` has rows as made by ``pack_grams``; training counts may be 0.  Returns ``chunk, size,
+    grams`` as they were, and ``logs``, packed in the same order in single precision.  A decision
+    whose longer contexts were never seen stops at the longest one that was.
     """
-    shares = max(LEAST_SHARES, math.ceil(grams.count() / GRAMS_AT_ONCE))
-    share_of = lambda context: F.pmod(F.xxhash64(context.bitwiseAND((1 << 8 * SHARED_DEPTH) - 1)
-                                                 .cast("long")), F.lit(shares)).alias("share")
-    dealt = grams.select("gram", "n", share_of(F.shiftright("gram", 8)))
-    merged = dealt.groupBy("share").applyInArrow(
+    merged = asked.groupBy("share").applyInArrow(
         _shared_counts, "context bigint, node int, n0 double, n1 double, split double")
     levels, alone = {}, _log_kt(F.col("n0"), F.col("n1"))
     for depth in range(SHARED_DEPTH, -1, -1):
@@ -243,9 +292,9 @@ def predict(grams: DataFrame) -> DataFrame:
             level = (levels[depth + 1].withColumn("shorter", shorter)
                      .join(level.withColumnRenamed("context", "shorter"), ["shorter", "node"])
                      .drop("shorter"))
-    return dealt.groupBy("share").cogroup(
-        level.withColumn("share", share_of(F.col("context"))).groupBy("share")).applyInArrow(
-        _gram_values, "gram bigint, value double")
+    return asked.groupBy("share").cogroup(
+        level.withColumn("share", _share_of(F.col("context"), shares)).groupBy("share")).applyInArrow(
+        _gram_values, "chunk bigint, size bigint, grams binary, logs binary")
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -260,20 +309,24 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
                        .alias("train"))
     size = docs.agg(F.sum(F.octet_length("text").cast("long")), F.count_if("train")).first()
     chunks = max(LEAST_CHUNKS, math.ceil((size[0] or 0) / CHUNK_BYTES))
+    shares = max(LEAST_SHARES, math.ceil((size[0] or 0) / BYTES_PER_SHARE))
     docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        return _questions(texts, shares)
+
     asked = materialize(docs.groupBy("chunk").applyInArrow(
-        _questions, "chunk bigint, gram bigint, word string, n bigint"), "questions")
+        ask, "chunk bigint, share bigint, size bigint, grams binary, counts binary, word string, n bigint"),
+        "questions")
     words = materialize(asked.filter("word is not null").groupBy("word")
                         .agg(F.sum("n").cast("double").alias("value")), "word-counts")
     seen = words.agg(F.sum("value"), F.count_if(F.col("value") > 0)).first()
     ended = size[1] or 0
     tokens, distinct = int(seen[0] or 0) + ended, seen[1] + (ended > 0)
-    grams = materialize(asked.filter("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")),
-                        "grams")
-    answers = asked.filter("word is not null").join(words, "word").select(
-        "chunk", F.lit(None).cast("long").alias("gram"), "word", "value").unionByName(
-        asked.filter("gram is not null").join(predict(grams), "gram").select(
-            "chunk", "gram", F.lit(None).cast("string").alias("word"), "value"))
+    grams = asked.filter("word is null").select("chunk", "share", "size", "grams", "counts")
+    answers = predict(grams, shares).unionByName(
+        asked.filter("word is not null").join(words, "word").select("chunk", "word", "value"),
+        allowMissingColumns=True)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(texts, answers, tokens, distinct)

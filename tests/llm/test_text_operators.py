@@ -5,6 +5,7 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -183,10 +184,11 @@ def test_context_tree_probabilities_sum_to_one(spark):
     grams = defaultdict(int)
     for a, b in zip("abracadabra", "bracadabra"):
         grams[ord(a) << 8 | ord(b)] += 1
-    rows = [(g, n) for g, n in grams.items()]
-    rows += [(ord("a") << 8 | x, 0) for x in range(256) if ord("a") << 8 | x not in grams]
-    out = context_tree.predict(spark.createDataFrame(rows, "gram long, n long")).collect()
-    share = {r["gram"]: math.exp(r["value"]) for r in out}
+    rows = grams | {ord("a") << 8 | x: 0 for x in range(256) if ord("a") << 8 | x not in grams}
+    asked = context_tree.pack_grams(0, np.array([*rows]), np.array([*rows.values()]), 3)
+    out = context_tree.predict(spark.createDataFrame(asked), 3).toArrow()
+    logs = context_tree.unpack(out.column("logs"), out.column("size").to_pylist(), np.float32)
+    share = {int(g): math.exp(v) for g, v in zip(context_tree.unpack_grams(out), logs)}
     after = {g & 255: p for g, p in share.items() if g >> 8 == ord("a")}
     assert len(after) == 256 and sum(after.values()) == pytest.approx(1)
     assert max(after, key=after.get) == ord("b")
