@@ -33,14 +33,15 @@ CSV_OPTIONS = {
 }
 
 
-def csv_writer(df: DataFrame) -> DataFrameWriter:
-    """A writer of CSV files with a header line; the caller chooses mode and folder.
+def mark_texts(df: DataFrame) -> DataFrame:
+    """Texts of backslashes and an ``N`` with one more backslash, so that none reads as null."""
+    return df.select(*(F.regexp_replace(f.name, r"^(\\+N)\z", r"\\$1").alias(f.name) if isinstance(
+        f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields))
 
-    A text of backslashes and an ``N`` gets one more backslash, so that none reads as null.
-    """
-    marked = [F.regexp_replace(f.name, r"^(\\+N)\z", r"\\$1").alias(f.name)
-              if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields]
-    return df.select(*marked).write.format("csv").options(**CSV_OPTIONS)
+
+def csv_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer of CSV files with a header line; the caller chooses mode and folder."""
+    return mark_texts(df).write.format("csv").options(**CSV_OPTIONS)
 
 
 def _unmarked(text: Column) -> Column:
