@@ -33,6 +33,10 @@ CSV_OPTIONS = {
 }
 
 
+# A file with line breaks inside fields is read by one task, so no file may grow with the table.
+ROWS_PER_FILE = 100_000
+
+
 def mark_texts(df: DataFrame) -> DataFrame:
     """Texts of backslashes and an ``N`` with one more backslash, so that none reads as null."""
     return df.select(*(F.regexp_replace(f.name, r"^(\\+N)\z", r"\\$1").alias(f.name) if isinstance(
@@ -41,7 +45,8 @@ def mark_texts(df: DataFrame) -> DataFrame:
 
 def csv_writer(df: DataFrame) -> DataFrameWriter:
     """A writer of CSV files with a header line; the caller chooses mode and folder."""
-    return mark_texts(df).write.format("csv").options(**CSV_OPTIONS)
+    return (mark_texts(df).write.format("csv").options(**CSV_OPTIONS)
+            .option("maxRecordsPerFile", ROWS_PER_FILE))
 
 
 def _unmarked(text: Column) -> Column:

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 from finlake.schemas import struct_of
-from finlake.sources.files import scan_csv_folder
+from finlake.sources.files import read_csv, scan_csv_folder, write_csv
 
 COLUMNS = "symbol string, year int, title string, data_source string"
 
@@ -32,3 +32,13 @@ def test_columns_are_found_by_name_in_headers_of_any_shape(spark):
         ("QUOT", None, 'one\n"two", three', "given"), ("WIDE", 2021, None, "wide"),
         ("symbol", None, "title", "data_source")]
     assert [os.path.basename(r.path) for r in skipped.collect()] == ["no_rows.csv"]
+
+
+def test_no_exported_file_grows_with_the_table(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-csv-"), "out")
+    rows = spark.range(250_000).selectExpr("id", "'a\nb' AS text").coalesce(1)
+    write_csv(rows, folder)
+    sizes = [os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".csv")]
+    assert len(sizes) == 3 and max(sizes) < 0.5 * sum(sizes)
+    assert read_csv(spark, folder, rows.schema).exceptAll(rows).isEmpty()
+    assert read_csv(spark, folder, rows.schema).count() == 250_000
