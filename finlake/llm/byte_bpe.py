@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding.
 
-A pre-token's merges are driven by a rank queue: one bucket of linked-list positions per
-merge rank, and a two-level bitmap over the ranks in which the lowest set bit names the next
-rank to merge.  Every merge costs a constant number of steps (plus a heap step within one
+Short pre-tokens seen for the first time are merged many at once, in rounds.  A long one's merges
+are driven by a rank queue: one bucket of linked-list positions per merge rank, and a two-level
+bitmap over the ranks in which the lowest set bit names the next rank to merge.  Every merge costs a constant number of steps (plus a heap step within one
 bucket), so a pre-token of a million letters takes time in proportion to its length.
 """
 
@@ -13,11 +13,13 @@ import os
 import re
 from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.llm.common import read, text_or_empty
+from finlake.llm.pair_merges import PairMerges, packed_words
 
 # The split pattern that belongs to the vocabulary file.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,6 +28,7 @@ _WORD_BITS = 8  # ranks per bitmap word, as a power of two
 _LOW = (1 << _WORD_BITS) - 1
 _CACHED_LENGTH = 64
 _CACHED_PIECES = 400_000
+_CHARACTERS_AT_ONCE = 2_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -129,24 +132,45 @@ def splitter():
     return split
 
 
+def _merges(ranks: dict[bytes, int]) -> PairMerges:
+    """Every pair of tokens that together are a token, whose rank is the pair's."""
+    pairs = np.array([(left, right, rank) for token, rank in ranks.items() for cut in range(1, len(token))
+                      if (left := ranks.get(token[:cut])) is not None
+                      and (right := ranks.get(token[cut:])) is not None], np.int64).reshape(-1, 3)
+    return PairMerges(*pairs.T, pairs[:, 2])
+
+
 class Encoder(dict):
     """Packed ids of each pre-token; short ones are kept for the next time they occur."""
 
     def __init__(self, path: str) -> None:
         self.ranks = read_ranks(path)
         self.split = splitter()
+        self.merges = _merges(self.ranks)
+        self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = b"".join(i.to_bytes(4, "little") for i in merge(piece.encode(), self.ranks))
-        if len(piece) <= _CACHED_LENGTH:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        ids = b"".join(map(self.__getitem__, self.split(text)))
+        return b"".join(i.to_bytes(4, "little") for i in merge(piece.encode(), self.ranks))
+
+    def learn(self, pieces: list[str]) -> None:
+        """Keep the ids of new short pre-tokens, merged all at once."""
+        written = [p.encode() for p in pieces]
+        owner = np.repeat(np.arange(len(written)), [len(w) for w in written])
+        tokens, place = self.merges.apply(
+            self.bytes[np.frombuffer(b"".join(written), np.uint8)], owner)
+        self.update(zip(pieces, packed_words(tokens, owner[place], len(pieces))))
+        # A pre-token that is a token itself is not merged.
+        self.update((p, self.ranks[w].to_bytes(4, "little")) for p, w in zip(pieces, written)
+                    if w in self.ranks)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [self.split(t) for t in texts]
         if len(self) > _CACHED_PIECES:
             self.clear()
-        return ids
+        new = [p for p in set().union(*split) - self.keys() if len(p) <= _CACHED_LENGTH]
+        if new:
+            self.learn(new)
+        return [b"".join(map(self.__getitem__, pieces)) for pieces in split]
 
 
 _open: dict[tuple[str, str], object] = {}
@@ -172,8 +196,15 @@ def encode(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("binary")
     def encode_texts(texts: pa.Array) -> pa.Array:
         encoder = _once("encode", vocabulary, Encoder)
-        return pa.array((None if t is None else encoder.encode(t) for t in
-                         (x.as_py() for x in texts)), pa.binary())
+        ids: list[bytes] = []
+        part, held = [], 0
+        for text in texts:
+            part.append(text.as_py() or "")
+            held += len(part[-1])
+            if held > _CHARACTERS_AT_ONCE:
+                ids += encoder.encode(part)
+                part, held = [], 0
+        return pa.array(ids + encoder.encode(part), pa.binary(), mask=texts.is_null().to_numpy(False))
 
     return encode_texts(text)
 

@@ -1,7 +1,6 @@
 """Token ids of words under a vocabulary file of the ``tokenizers`` library that drops white space.
 
-Words seen for the first time are merged many at once: in each round every part of a word joins its
-pair of tokens of the lowest rank.  Words with apostrophes or with characters beyond the Latin ones,
+Words seen for the first time are merged many at once, in rounds.  Words with apostrophes or with characters beyond the Latin ones,
 and long ones, are left to the library, whose results the rounds equal.
 """
 
@@ -13,12 +12,13 @@ import os
 import numpy as np
 import regex
 
+from finlake.llm.pair_merges import PairMerges, packed_words
+
 LATIN = 0x250  # characters below have one lower-case form each, but for the one left out here
 DOTTED_I = "İ"
 LONGEST = 64  # bytes of a word that is merged in rounds
 REMEMBERED = 120_000  # words; as many older ones are kept until they are asked for again
 WHITE, LETTER, NUMBER, OTHER = range(4)
-_NO_RANK = np.iinfo(np.int32).max
 
 
 def _letters_of_bytes() -> list[str]:
@@ -48,9 +48,8 @@ class WordTokenizer:
         letters = _letters_of_bytes()
         self.inner = np.array([ids[c] for c in letters], np.int64)
         self.last = np.array([ids[c + end] for c in letters], np.int64)
-        pairs = np.array([(ids[a] << 32 | ids[b], ids[a + b]) for a, b in model["merges"]], np.int64)
-        order = np.argsort(pairs[:, 0])
-        self.pairs, self.ranks, self.joined = pairs[order, 0], order.astype(np.int32), pairs[order, 1]
+        pairs = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]], np.int64)
+        self.merges = PairMerges(*pairs.T, np.arange(len(pairs)))
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -66,37 +65,8 @@ class WordTokenizer:
         owner = np.repeat(np.cumsum(letters == 10), size)[shown]
         text = np.frombuffer(text.encode(), np.uint8)[shown]
         tokens = np.where(np.append(part[1:] != part[:-1], True)[:len(part)], self.last[text], self.inner[text])
-        place, word = np.arange(len(part)), part
-        rank, joined = np.full(len(tokens), _NO_RANK), np.zeros_like(tokens)
-        new = np.ones(len(tokens), bool)  # whose pair with the next token is to be looked up
-        done: list[tuple[np.ndarray, np.ndarray]] = []
-        while len(tokens):
-            asked = np.flatnonzero(new[:-1])
-            pair = tokens[asked] << 32 | tokens[asked + 1]
-            at = np.searchsorted(self.pairs, pair).clip(max=len(self.pairs) - 1)
-            found = (self.pairs[at] == pair) & (word[asked] == word[asked + 1])
-            rank[asked], joined[asked] = np.where(found, self.ranks[at], _NO_RANK), self.joined[at]
-            rank[-1] = _NO_RANK
-            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(word))))
-            over = lowest == _NO_RANK
-            done.append((place[over], tokens[over]))
-            chosen = np.flatnonzero((rank == lowest) & ~over)
-            # Of overlapping equal pairs every other one is joined, from the left.
-            run = np.append(True, np.diff(chosen) > 1)[:len(chosen)]
-            start = chosen[run][np.cumsum(run) - 1] if len(chosen) else chosen
-            chosen = chosen[(chosen - start) % 2 == 0]
-            tokens[chosen] = joined[chosen]
-            keep, new = ~over, np.zeros(len(tokens), bool)
-            keep[chosen + 1], new[chosen] = False, True
-            word, place, tokens, rank, joined, new = (
-                x[keep] for x in (word, place, tokens, rank, joined, new))
-            new[:-1] |= new[1:]
-        place, tokens = (np.concatenate(x) for x in zip(*done)) if done else (place, tokens)
-        order = np.argsort(place)
-        packed = tokens[order].astype("<u4").tobytes()
-        cuts = 4 * np.append(0, np.cumsum(np.bincount(owner[place], minlength=len(words))))
-        return [packed[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+        tokens, place = self.merges.apply(tokens, part)
+        return packed_words(tokens, owner[place], len(words))
 
     def _by_library(self, words: list[bytes]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(
