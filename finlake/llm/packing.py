@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.llm.common import read, text_or_empty
@@ -24,26 +24,22 @@ PIECE = ("struct<doc_id:bigint,start:bigint,length:bigint,doc_tokens:bigint,offs
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
-def word_ids(text: Column, vocabulary: str) -> Column:
-    """Packed little-endian unsigned 32-bit ids of a text under a ``tokenizers`` file whose
+def word_ids(texts: pa.Array, vocabulary: str) -> Iterator[bytes | None]:
+    """Packed little-endian unsigned 32-bit ids of texts under a ``tokenizers`` file whose
     vocabulary drops white space, so that words can be looked up one by one.
 
     Special tokens written in a text are ordinary text.  Null gives null.
     """
-    @F.arrow_udf("binary")
-    def tokenize(texts: pa.Array) -> pa.Array:
-        if vocabulary not in _tokenizers:
-            _tokenizers[vocabulary] = WordTokenizer(vocabulary)
-        out, part, held = [], [], 0
-        for text in texts.cast(pa.large_binary()):
-            part.append(text.as_py())
-            held += len(part[-1] or b"")
-            if held > _BYTES_AT_ONCE:
-                out += _tokenizers[vocabulary].encode(part)
-                part, held = [], 0
-        return pa.array(out + _tokenizers[vocabulary].encode(part), pa.binary())
-
-    return tokenize(text)
+    if vocabulary not in _tokenizers:
+        _tokenizers[vocabulary] = WordTokenizer(vocabulary)
+    part, held = [], 0
+    for text in texts.cast(pa.large_binary()):
+        part.append(text.as_py())
+        held += len(part[-1] or b"")
+        if held > _BYTES_AT_ONCE:
+            yield from _tokenizers[vocabulary].encode(part)
+            part, held = [], 0
+    yield from _tokenizers[vocabulary].encode(part)
 
 
 class OpenWindows:
@@ -105,15 +101,17 @@ def best_fit(pieces: list[tuple], windows: OpenWindows, window: int) -> Iterator
             windows.put(room - piece[0], into)
 
 
-def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
+def pack(tokens: DataFrame, window: int = WINDOW,
+         read_ids: Callable[[pa.Array], Iterable[bytes | None]] = pa.Array.to_pylist) -> DataFrame:
     """Pack tokenized documents into sequences of at most ``window`` ids.
 
     ``tokens`` has ``doc_id`` and ``ids`` (packed 32-bit ids; null or empty ones have no
-    piece).  A document longer than the window is first cut into full windows and a rest.
-    Every task packs its own documents in pools of bounded size and carries the emptiest
-    windows over to the next pool, so nothing is shuffled.  Returns one row per sequence:
-    ``sequence_id``, ``input_ids`` (packed) and ``pieces`` with each piece's document, place
-    in the document, length and offset in the sequence.
+    piece), or in ``ids`` anything else that ``read_ids`` turns into them.  A document longer
+    than the window is first cut into full windows and a rest.  Every task packs its own
+    documents in pools of bounded size and carries the emptiest windows over to the next pool,
+    so nothing is shuffled.  Returns one row per sequence: ``sequence_id``, ``input_ids`` (packed)
+    and ``pieces`` with each piece's document, place in the document, length and offset in the
+    sequence.
     """
     schema = pa.schema([("input_ids", pa.binary()), ("pieces", pa.list_(pa.struct([
         (name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])))])
@@ -143,8 +141,8 @@ def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         windows, pool, held = OpenWindows(window), [], 0
         for batch in batches:
-            for doc, packed in zip(batch.column(0), batch.column(1)):
-                ids = packed.as_py() or b""
+            for doc, ids in zip(batch.column(0), read_ids(batch.column(1))):
+                ids = ids or b""
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     length = min(window, total - start)
@@ -170,10 +168,16 @@ def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
-    """Tokenize whole texts (null: empty), end each with the end id, and pack them."""
-    end = F.lit(bytearray(END_ID.to_bytes(4, "little")))
-    return pack(docs.select("doc_id", F.concat(word_ids(text_or_empty(), vocabulary), end)
-                            .alias("ids")), window)
+    """Tokenize whole texts (null: empty), end each with the end id, and pack them.
+
+    Both happen in one pass, so that a task keeps a single Python process with one vocabulary.
+    """
+    end = END_ID.to_bytes(4, "little")
+
+    def ended(texts: pa.Array) -> Iterator[bytes]:
+        return (ids + end for ids in word_ids(texts, vocabulary))
+
+    return pack(docs.select("doc_id", text_or_empty().alias("ids")), window, ended)
 
 
 def piece_digests(sequences: DataFrame) -> DataFrame:

@@ -205,3 +205,13 @@ def test_context_tree_tells_bytes_apart_by_the_sixth_byte_before_them(spark):
     right, wrong = (r["score"] for r in context_tree.score_texts(rows, F.col("doc_id") < 20)
                     .filter("not train").orderBy("doc_id").collect())
     assert right > wrong + 10
+
+
+def test_tokenizing_and_packing_share_one_python_pass(spark, capsys):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(texts(spark, ["One two", None, "a" * 3000]), path)
+    packed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 0 and plan.count("MapInArrow") == 1
+    pieces = packing.piece_digests(packed).groupBy("doc_id").agg(F.sum("length").alias("n"), F.max("doc_tokens"))
+    assert all(n == total for _, n, total in pieces.collect()) and pieces.count() == 3
