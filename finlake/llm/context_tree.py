@@ -51,7 +51,8 @@ def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np
         data = np.frombuffer(b"".join(held), np.uint8)
         keys = np.zeros(len(data), np.int64)
         for back in range(DEPTH, -1, -1):
-            keys[DEPTH:] = keys[DEPTH:] << 8 | data[DEPTH - back:len(data) - back]
+            keys[DEPTH:] <<= 8
+            keys[DEPTH:] |= data[DEPTH - back:len(data) - back]
         ends = np.cumsum([len(p) for p in held])
         starts = ends - [len(p) - DEPTH for p in held]
         return keys, starts, ends, np.array(numbers)
@@ -87,11 +88,12 @@ def _pack(numbers: np.ndarray) -> bytes:
 
 
 def unpack(packed: pa.ChunkedArray, sizes: list[int], kind: type) -> np.ndarray:
-    width, parts = np.dtype(kind).itemsize, []
-    for data, size in zip(packed.to_pylist(), sizes):
-        bytewise = np.frombuffer(pa.decompress(data, size * width, codec="zstd"), np.uint8)
-        parts.append(np.ascontiguousarray(bytewise.reshape(width, size).T).view(kind).ravel())
-    return np.concatenate(parts)
+    width, numbers, at = np.dtype(kind).itemsize, np.empty(sum(sizes), kind), 0
+    for data, size in zip(packed, sizes):
+        bytewise = np.frombuffer(pa.decompress(data.as_buffer(), size * width, codec="zstd"), np.uint8)
+        numbers[at:at + size].view(np.uint8).reshape(size, width)[:] = bytewise.reshape(width, size).T
+        at += size
+    return numbers
 
 
 def _nearest_first(grams: np.ndarray) -> np.ndarray:
@@ -102,7 +104,11 @@ def _nearest_first(grams: np.ndarray) -> np.ndarray:
 
 def unpack_grams(table: pa.Table) -> np.ndarray:
     turned, far = unpack(table.column("grams"), table.column("size").to_pylist(), np.int64), 8 * (DEPTH - SHARED_DEPTH)
-    return (turned & (1 << far) - 1) << 8 * SHARED_DEPTH + 8 | turned >> far
+    near = turned >> far
+    turned &= (1 << far) - 1
+    turned <<= 8 * SHARED_DEPTH + 8
+    turned |= near
+    return turned
 
 
 def _share_of(context, shares: int):
@@ -149,20 +155,28 @@ def _questions(table: pa.Table, shares: int) -> pa.Table:
         promote_options="default").select(_QUESTION_COLUMNS)
 
 
-def _scores(texts: pa.Table, answers: pa.Table, tokens: int, distinct: int) -> pa.Table:
-    """Score the texts of a chunk from the answers to its questions."""
-    is_word = answers.column("word").is_valid()
-    known = answers.filter(is_word)
-    grams = answers.filter(pc.invert(is_word))
+def _gram_scores(texts: pa.Table, grams: pa.Table) -> np.ndarray:
+    """Natural log probability of each text; the arrays of n-grams are gone when this returns."""
     keys, values = unpack_grams(grams), unpack(grams.column("logs"), grams.column("size").to_pylist(), np.float32)
     order = np.argsort(keys)
-    keys, values = keys[order], values[order].astype(float)
+    keys, values = keys[order], values[order]
+    del order
     score = np.zeros(len(texts))
     for asked, starts, ends, number in _pieces(iter(_texts(texts))):
         coded = pc.dictionary_encode(pa.array(asked))
         at = np.searchsorted(keys, coded.dictionary.to_numpy()).clip(max=len(keys) - 1)
-        total = np.concatenate([[0], np.cumsum(values[at][coded.indices.to_numpy()])])
+        total = np.zeros(len(asked) + 1)
+        np.cumsum(values[at][coded.indices.to_numpy()], dtype=float, out=total[1:])
         np.add.at(score, number, total[ends] - total[starts])
+        del asked, coded, at, total  # before the next piece is made
+    return score
+
+
+def _scores(texts: pa.Table, answers: pa.Table, tokens: int, distinct: int) -> pa.Table:
+    """Score the texts of a chunk from the answers to its questions."""
+    is_word = answers.column("word").is_valid()
+    score = _gram_scores(texts, answers.filter(pc.invert(is_word)))
+    known = answers.filter(is_word)
     text, at, words = _words(texts.column("text"))
     count = np.zeros(len(words))
     if len(known):

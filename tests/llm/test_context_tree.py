@@ -1,12 +1,14 @@
 """Context-tree scores against a plain context tree, and their word-frequency base against a plain count."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from finlake.llm.context_tree import DEPTH, score_texts
+from finlake.llm.context_tree import DEPTH, pack_grams, score_texts, unpack_grams
 
 LEARNT = ["the cat sat on the mat", "The  mat\tsat", "", None, "the cat sat on the mat", "über den Hut 帽子"]
 SCORED = ["the cat on the hat", "", None, "帽子 the", "zzz"]
@@ -68,3 +70,14 @@ def test_scores_equal_a_plain_context_tree(spark):
             (known[w] + 0.5) / (known.total() + 0.5 * (len(known) + 1))) for w in words(text)))
         assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (
             len(words(text)), sum(w in known for w in words(text)), known.total())
+
+
+def test_reading_ngrams_takes_little_more_room_than_they_fill():
+    grams = np.unique(np.random.default_rng(1).integers(0, 1 << 56, 1_000_000))
+    table = pack_grams(0, grams, np.ones(len(grams), np.int64), 4)
+    tracemalloc.start()
+    found = unpack_grams(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5 * found.nbytes
+    assert np.array_equal(np.sort(found), grams)
