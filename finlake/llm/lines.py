@@ -2,8 +2,7 @@
 
 Equal lines are found by their hashes.  For the rest, a line is cut into one segment more
 than the edits allowed, so a line within that distance holds at least one segment unchanged, close to
-its place.  Segments are indexed by line length, longer lines probe the index with the few
-substrings that can match, and pairs found this way are verified by a bit-parallel edit distance
+its place.  Lines that share such a segment are verified by a bit-parallel edit distance
 that follows only the diagonals within reach.  Longer lines are also compared word by word in the
 same way, so that another name or date does not hide a repeat.  Everything is built from SQL functions.
 """
@@ -11,7 +10,9 @@ same way, so that another name or date does not hide a repeat.  Everything is bu
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,10 @@ _PAIRS_PER_TASK = 20_000
 
 
 def _content(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+    """A line without white space around it.  Few lines have any, and looking is cheaper than trimming."""
+    blanks = " \t\r\x0b\x0c"
+    padded = reduce(or_, (at_end(line, F.lit(c)) for c in blanks for at_end in (F.startswith, F.endswith)))
+    return F.when(padded, F.btrim(line, F.lit(blanks))).otherwise(line)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -45,24 +49,29 @@ def _few(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.limit(_FEW + 1).count() <= _FEW else df
 
 
-def _keys(edits: int, probe: bool) -> tuple[Column, list[int]]:
-    """Hashes under which a line is indexed, or those it asks for as the longer of two.
+def _keys(length: Column, edits: int, piece: Callable[[Column, Column], Column]) -> Column:
+    """Hashes of the segments of a line: first those it is indexed under, then others it asks for.
 
-    Also returns at which places of the second list the first one stands.
+    ``piece(start, size)`` cuts out a part of the line.  All segments have the same size, the last one
+    ends with the line, and a line asks for segments of its own size and of the next smaller one if a
+    line within reach can have that.  Among the segments of the shorter of two lines, one has as many
+    edits before it as segments, and stands unchanged in the longer one.
     """
-    keys, own = [], []
-    for shorter in range(edits + 1 if probe else 1):
-        length = F.col("length") - shorter
-        for i in range(edits + 1):
-            start, end = (F.floor(length * k / (edits + 1)).cast("int") for k in (i, i + 1))
-            # Edits before a segment move it; those left for behind it must make up the rest.
-            least, most = max(-i, shorter - edits + i), min(i, shorter + edits - i)
-            for moved in range(least, most + 1) if probe else (0,):
-                if not shorter and not moved:
-                    own.append(len(keys))
-                keys.append(F.xxhash64(length, F.lit(i), F.substring(
-                    "line", start + (1 + moved), end - start)))
-    return F.array(*keys), own
+    parts = edits + 1
+
+    def asked(below: int) -> tuple[list[Column], list[Column]]:
+        size = F.floor(length / parts).cast("int") - below
+        key = lambda i, start: F.xxhash64(size, F.lit(i), piece(start, size))
+        placed = [key(i, size * i) for i in range(edits)] + [key(edits, length - size)]
+        # Edits before a segment move it; those left for behind it must make up the rest.
+        moved = [key(i, size * i + by) for i in range(1, edits)
+                 for by in range(max(-i, below - edits + i), i + 1) if by]
+        return placed, moved
+
+    own, moved = asked(0)
+    smaller = sum(asked(1), [])
+    return F.concat(F.array(*own, *moved), F.when(length % parts < edits, F.array(*smaller)).otherwise(
+        F.array().cast("array<bigint>")))
 
 
 def _let(value: Column, body) -> Column:
@@ -137,25 +146,40 @@ def _letter_pairs(line: Column) -> Column:
         F.lit(0).cast("long"), lambda bits, bit: bits.bitwiseXOR(bit)))
 
 
-def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``doc_id, pos`` of the lines that are within ``edits`` edits of an earlier line.
+def _words(line: Column) -> Column:
+    """The words of a line; in scripts without spaces, its letters."""
+    alone = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+    # These scripts begin at U+2E80.  Lines without them are split at spaces, which is many times as fast.
+    return F.when(line.rlike(r"[\t\r\x0B\f\x{2E80}-\x{10FFFF}]"), F.regexp_extract_all(
+        line, F.lit(rf"[{alone}]|[^\s{alone}]+"), F.lit(0))).otherwise(F.array_remove(F.split(line, " "), ""))
+
+
+def _words_as_letters(line: Column) -> Column:
+    """A text with one character for each word."""
+    # A hash picks one of the 983,040 characters from U+10000 on.
+    return F.decode(F.unhex(F.array_join(F.transform(_words(line), lambda word: F.lpad(F.hex(
+        F.pmod(F.xxhash64(word), F.lit(0xF0000)) + 0x10000), 8, "0")), "")), "UTF-32")
+
+
+def _sharing(keyed: DataFrame, edits: int) -> DataFrame:
+    """``key, a, b, indexed``: each line ``b`` with the earliest line ``a`` indexed under one of its keys.
 
-    ``lines`` has ``doc_id, pos, line`` with no line twice.  Lines that share a segment are first
-    held against the earliest one indexed under it.  Only those that this does not settle are held
-    against all earlier ones whose letter pairs are alike, so many variants of one line do not form
-    all their pairs.
+    ``indexed`` says whether ``b`` is indexed under the key as well.
     """
-    placed = lines.select("line", F.char_length("line").alias("length"),
-                          F.struct("doc_id", "pos").alias("at"))
-    indexed, (asked, own) = _keys(edits, False)[0], _keys(edits, True)
-    lead = (placed.select("at", F.explode(indexed).alias("key")).groupBy("key")
+    lead = (keyed.select("at", F.explode(F.slice("keys", 1, edits + 1)).alias("key")).groupBy("key")
             .agg(F.min("at").alias("a")))
-    probes = placed.select(F.col("at").alias("b"), F.posexplode(asked).alias("n", "key"))
-    meet = materialize(lead.join(probes, "key").filter("a <> b").select(
-        "key", "a", "b", F.col("n").isin(own).alias("indexed")), "shared-segments")
-    met = meet.select(F.explode(F.array("a", "b")).alias("at")).distinct()
-    texts = materialize(placed.select("at", "line").join(_few(met), "at"), "compared-lines")
+    probes = keyed.select(F.col("at").alias("b"), F.posexplode("keys").alias("n", "key"))
+    return materialize(lead.join(probes, "key").filter("a <> b").select(
+        "key", "a", "b", (F.col("n") <= edits).alias("indexed")), "shared-segments")
 
+
+def _later_lines(meet: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """``doc_id, pos`` of the lines in ``meet`` that are within ``edits`` edits of an earlier one.
+
+    Lines that share a segment are first held against the earliest one indexed under it.  Only those
+    that this does not settle are held against all earlier ones whose letter pairs are alike, so many
+    variants of one line do not form all their pairs.
+    """
     def later_of(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                             .distinct(), "line-pairs")
@@ -176,22 +200,34 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return settled.unionByName(found).select("b.*").distinct()
 
 
-def _words_as_letters(line: Column) -> Column:
-    """A text with one character for each word; in scripts without spaces, for each letter."""
-    alone = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
-    words = F.regexp_extract_all(line, F.lit(rf"[{alone}]|[^\s{alone}]+"), F.lit(0))
-    # A hash picks one of the 983,040 characters from U+10000 on.
-    return F.decode(F.unhex(F.array_join(F.transform(words, lambda word: F.lpad(F.hex(
-        F.pmod(F.xxhash64(word), F.lit(0xF0000)) + 0x10000), 8, "0")), "")), "UTF-32")
-
+def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+    """``doc_id, pos`` of the lines that are within ``edits`` edits of an earlier line, or differ
+    from one in a few words only.
 
-def repeated_but_for_words(lines: DataFrame) -> DataFrame:
-    """``doc_id, pos`` of the lines that differ from an earlier line in a few words only."""
-    worded = materialize(lines.select("doc_id", "pos", _words_as_letters(F.col("line")).alias("line"))
-                         .filter(F.char_length("line") >= WORD_EDITS[0][0]), "worded-lines")
-    return reduce(DataFrame.unionByName, (
-        similar_lines(worded.filter(F.char_length("line") >= least), edits)
-        for least, edits in WORD_EDITS))
+    ``lines`` has ``doc_id, pos, line`` with no line twice.  The comparisons look for shared segments
+    among hashes, and only lines that share one with another are read again.
+    """
+    placed = lines.select(F.struct("doc_id", "pos").alias("at"), "line")
+    # Each set of keys is a job of its own: Java does not compile the code of all of them together.
+    keyed = lambda df, edits, piece: _sharing(materialize(
+        df.select("at", _keys(F.col("length"), edits, piece).alias("keys")), "line-segments"), edits)
+    by_letters = keyed(placed.withColumn("length", F.char_length("line")), edits,
+                       lambda start, size: F.substring("line", start + 1, size))
+    words = materialize(placed.select("at", F.transform(_words(F.col("line")), lambda word: F.hash(word))
+                                      .alias("words")), "line-words").withColumn("length", F.size("words"))
+    by_words = []
+    for (least, allowed), longer in zip(WORD_EDITS, (*WORD_EDITS[1:], None)):
+        some = words.filter(F.col("length") >= least)
+        if longer:
+            # Longer lines are left to the next comparison, but for those that a shorter line may resemble.
+            some = some.filter(F.col("length") < longer[0] + allowed)
+        by_words.append((keyed(some, allowed, lambda start, size: F.slice("words", start + 1, size)), allowed))
+    met = reduce(DataFrame.unionByName, (meet.select(F.explode(F.array("a", "b")).alias("at")) for meet in (
+        by_letters, *(meet for meet, _ in by_words)))).distinct()
+    texts = materialize(placed.join(_few(met), "at"), "compared-lines")
+    worded = materialize(texts.select("at", _words_as_letters(F.col("line")).alias("line")), "worded-lines")
+    return reduce(DataFrame.unionByName, (_later_lines(meet, worded, allowed) for meet, allowed in by_words),
+                  _later_lines(by_letters, texts, edits))
 
 
 def common_short_lines(docs: DataFrame, holders: int = SHORT_LINE_HOLDERS) -> DataFrame:
@@ -200,7 +236,8 @@ def common_short_lines(docs: DataFrame, holders: int = SHORT_LINE_HOLDERS) -> Da
     length = F.char_length
     short = F.filter(F.transform(F.split("text", "\n"), _content),
                      lambda line: (length(line) > 0) & (length(line) < SHORTEST))
-    held = docs.filter("doc_id is not null").select("doc_id", F.explode(F.array_distinct(short)).alias("line"))
+    held = materialize(docs.filter("doc_id is not null").select(
+        "doc_id", F.explode(F.array_distinct(short)).alias("line")), "short-lines")
     common = materialize(held.groupBy("line").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("first")).filter(
         F.col("holders") >= holders).drop("holders"), "common-short-lines")
@@ -230,7 +267,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         return (F.char_length(line) < SHORTEST) & F.when(has("repeated"), False).when(
             has("leading"), i == place).otherwise(True)
 
-    line_kept = lambda own: lambda line, i: short_kept(_content(line), i) | own(i)
+    line_kept = lambda own: lambda line, i: own(i) | short_kept(_content(line), i)
     unique = materialize(
         docs.join(first, "doc_id", "left").join(common_short_lines(docs), "doc_id", "left").select(
             "row", "doc_id", F.split("text", "\n").alias("lines"), "own", "leading", "repeated").select(
@@ -239,8 +276,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
                 lambda i: F.coalesce(F.array_contains("own", i), F.lit(False))))).alias("lines"))
         .select("row", "doc_id", "n_lines", F.size(F.coalesce("lines", F.array())).alias("n_left"),
                 F.array_join("lines", "\n").alias("text")), "unique-lines")
-    near = similar_lines(_lines(unique), edits).unionByName(
-        repeated_but_for_words(_lines(unique))).groupBy("doc_id").agg(F.collect_set("pos").alias("near"))
+    near = similar_lines(_lines(unique), edits).groupBy("doc_id").agg(F.collect_set("pos").alias("near"))
     left = unique.join(_few(materialize(near, "similar-lines")), "doc_id", "left")
     return left.select(
         "row", F.when(F.col("near").isNull(), F.col("text")).otherwise(F.array_join(F.filter(

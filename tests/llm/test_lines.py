@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from finlake.llm.lines import remove_repeated_lines, within
+from finlake.llm.lines import _keys, remove_repeated_lines, within
 
 
 def edits(a: str, b: str) -> int:
@@ -88,3 +88,27 @@ def test_short_lines_go_if_many_documents_hold_them(spark):
     want = {i: text.replace("\nRead more", "") if i == 0 else text.removeprefix("Read more \n") for i, text in docs}
     assert {r["row"]["doc_id"]: r["text"] for r in found} == want
     assert sum(r["n_removed"] for r in found) == 12
+
+
+def test_lines_within_reach_share_one_of_a_few_keys(spark):
+    rng = random.Random(11)
+    pairs = []
+    for _ in range(3000):
+        line = "".join(rng.choice("abcdefgh") for _ in range(rng.randint(9, 24)))
+        pairs.append((line, changed(rng, line, rng.randint(1, 2))))
+    for allowed, most in ((1, 4), (2, 9)):
+        keys = lambda name: _keys(F.char_length(name), allowed, lambda start, size: F.substring(name, start + 1, size))
+        rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", keys("a").alias("of_a"), keys("b").alias("of_b"))
+        indexed = lambda name: F.slice(name, 1, allowed + 1)
+        found = rows.withColumn("meet", F.arrays_overlap(indexed("of_a"), "of_b") | F.arrays_overlap(
+            indexed("of_b"), "of_a")).collect()
+        assert all(r["meet"] for r in found if edits(r["a"], r["b"]) <= allowed)
+        assert max(len(r["of_a"]) for r in found) == most
+
+
+def test_words_are_compared_whatever_stands_between_them(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefgh", k=8)) for _ in range(14)]
+    docs = [" ".join(words), "\t ".join(words[:5] + ["another"] + words[6:]), "  ".join(words[:9] + ["other"] + words[10:])]
+    out = remove_repeated_lines(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["n_removed"] for r in out.select("row.doc_id", "n_removed").collect()} == {0: 0, 1: 1, 2: 1}
