@@ -3,6 +3,9 @@ connected components over links between integer ids."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from finlake.session import work_dir
 # White space between words: space and the ASCII controls tab to carriage return.
 # ``bytes.split()`` splits at exactly these bytes.
 WHITE = r"[\x20\x09-\x0D]+"
+_FEW = 200_000
+# Folders written so far by the steps of the innermost ``materialize_last``.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,9 +35,35 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_last(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write what ``make`` returns, and then remove the tables that it materialized on the way.
+
+    Nothing else may read those tables later.
+    """
+    steps: list[str] = []
+    outer = _steps.set(steps)
+    try:
+        made = make()
+    finally:
+        _steps.reset(outer)
+    last = materialize(made, name)
+    context = made.sparkSession.sparkContext
+    for folder in steps:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    return last
+
+
+def few(df: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it is counted as small."""
+    return F.broadcast(df) if df.limit(_FEW + 1).count() <= _FEW else df
+
+
 def remainder_of_id(column: str, divisor: int) -> Column:
     """crc32 of the id written as text, modulo ``divisor``: a stable way to set rows apart."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor

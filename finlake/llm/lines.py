@@ -17,7 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm.common import materialize, read
+from finlake.llm.common import few, materialize, materialize_last, read
 
 EDITS = 2
 SHORTEST = 20  # characters; shorter lines are only compared exactly, since headings may be alike
@@ -25,7 +25,6 @@ SHORTEST = 20  # characters; shorter lines are only compared exactly, since head
 SHORT_LINE_HOLDERS = 10
 # Lines of at least so many words may differ in so many of them.
 WORD_EDITS = ((12, 1), (24, 2))
-_FEW = 200_000
 _PAIRS_PER_TASK = 20_000
 
 
@@ -44,11 +43,6 @@ def _lines(docs: DataFrame) -> DataFrame:
             .filter(F.char_length("line") >= SHORTEST))
 
 
-def _few(df: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it is counted as small."""
-    return F.broadcast(df) if df.limit(_FEW + 1).count() <= _FEW else df
-
-
 def _keys(length: Column, edits: int, piece: Callable[[Column, Column], Column]) -> Column:
     """Hashes of the segments of a line: first those it is indexed under, then others it asks for.
 
@@ -169,8 +163,8 @@ def _sharing(keyed: DataFrame, edits: int) -> DataFrame:
     lead = (keyed.select("at", F.explode(F.slice("keys", 1, edits + 1)).alias("key")).groupBy("key")
             .agg(F.min("at").alias("a")))
     probes = keyed.select(F.col("at").alias("b"), F.posexplode("keys").alias("n", "key"))
-    return materialize(lead.join(probes, "key").filter("a <> b").select(
-        "key", "a", "b", (F.col("n") <= edits).alias("indexed")), "shared-segments")
+    return lead.join(probes, "key").filter("a <> b").select(
+        "key", "a", "b", (F.col("n") <= edits).alias("indexed"))
 
 
 def _later_lines(meet: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
@@ -192,7 +186,7 @@ def _later_lines(meet: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     settled = later_of(meet)
     letters = texts.select(F.col("at").alias("b"), _letter_pairs(F.col("line")).alias("letters"))
     lines_met = materialize(meet.select("key", "b", "indexed").join(letters, "b"), "letter-pairs")
-    rest = lines_met.join(_few(settled), "b", "left_anti")
+    rest = lines_met.join(few(settled), "b", "left_anti")
     earlier = lines_met.select("key", *(F.col(c).alias(f"{c}_a") for c in ("b", "indexed", "letters")))
     found = later_of(rest.join(earlier, "key").filter("b_a < b and (indexed or indexed_a)").filter(
         F.bit_count(F.col("letters").bitwiseXOR(F.col("letters_a"))) <= 4 * edits)
@@ -209,8 +203,9 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """
     placed = lines.select(F.struct("doc_id", "pos").alias("at"), "line")
     # Each set of keys is a job of its own: Java does not compile the code of all of them together.
-    keyed = lambda df, edits, piece: _sharing(materialize(
-        df.select("at", _keys(F.col("length"), edits, piece).alias("keys")), "line-segments"), edits)
+    keyed = lambda df, edits, piece: materialize_last(lambda: _sharing(materialize(
+        df.select("at", _keys(F.col("length"), edits, piece).alias("keys")), "line-segments"), edits),
+        "shared-segments")
     by_letters = keyed(placed.withColumn("length", F.char_length("line")), edits,
                        lambda start, size: F.substring("line", start + 1, size))
     words = materialize(placed.select("at", F.transform(_words(F.col("line")), lambda word: F.hash(word))
@@ -224,7 +219,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         by_words.append((keyed(some, allowed, lambda start, size: F.slice("words", start + 1, size)), allowed))
     met = reduce(DataFrame.unionByName, (meet.select(F.explode(F.array("a", "b")).alias("at")) for meet in (
         by_letters, *(meet for meet, _ in by_words)))).distinct()
-    texts = materialize(placed.join(_few(met), "at"), "compared-lines")
+    texts = materialize(placed.join(few(met), "at"), "compared-lines")
     worded = materialize(texts.select("at", _words_as_letters(F.col("line")).alias("line")), "worded-lines")
     return reduce(DataFrame.unionByName, (_later_lines(meet, worded, allowed) for meet, allowed in by_words),
                   _later_lines(by_letters, texts, edits))
@@ -242,7 +237,7 @@ def common_short_lines(docs: DataFrame, holders: int = SHORT_LINE_HOLDERS) -> Da
         F.count("*").alias("holders"), F.min("doc_id").alias("first")).filter(
         F.col("holders") >= holders).drop("holders"), "common-short-lines")
     mine = F.col("doc_id") == F.col("first")
-    return held.join(_few(common), "line").groupBy("doc_id").agg(
+    return held.join(few(common), "line").groupBy("doc_id").agg(
         F.collect_list(F.when(mine, F.col("line"))).alias("leading"),
         F.collect_list(F.when(~mine, F.col("line"))).alias("repeated"))
 
@@ -268,16 +263,17 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
             has("leading"), i == place).otherwise(True)
 
     line_kept = lambda own: lambda line, i: own(i) | short_kept(_content(line), i)
-    unique = materialize(
-        docs.join(first, "doc_id", "left").join(common_short_lines(docs), "doc_id", "left").select(
+    unique = materialize_last(
+        lambda: docs.join(first, "doc_id", "left").join(common_short_lines(docs), "doc_id", "left").select(
             "row", "doc_id", F.split("text", "\n").alias("lines"), "own", "leading", "repeated").select(
             "row", "doc_id", F.size(F.coalesce("lines", F.array())).alias("n_lines"),
             F.when(F.col("doc_id").isNull(), F.col("lines")).otherwise(F.filter("lines", line_kept(
                 lambda i: F.coalesce(F.array_contains("own", i), F.lit(False))))).alias("lines"))
         .select("row", "doc_id", "n_lines", F.size(F.coalesce("lines", F.array())).alias("n_left"),
                 F.array_join("lines", "\n").alias("text")), "unique-lines")
-    near = similar_lines(_lines(unique), edits).groupBy("doc_id").agg(F.collect_set("pos").alias("near"))
-    left = unique.join(_few(materialize(near, "similar-lines")), "doc_id", "left")
+    near = materialize_last(lambda: similar_lines(_lines(unique), edits).groupBy("doc_id").agg(
+        F.collect_set("pos").alias("near")), "similar-lines")
+    left = unique.join(few(near), "doc_id", "left")
     return left.select(
         "row", F.when(F.col("near").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
             F.split("text", "\n"), lambda _, i: ~F.array_contains("near", i)), "\n")).alias("text"),
