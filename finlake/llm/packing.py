@@ -17,7 +17,7 @@ END_ID = 1
 # One pool of pieces is sorted and packed at a time; it is bounded by tokens, not by documents.
 POOL_TOKENS = 6_000_000
 CARRIED_WINDOWS = 256
-_BYTES_AT_ONCE = 1_000_000
+_BYTES_AT_ONCE = 8_000_000
 
 PIECE = ("struct<doc_id:bigint,start:bigint,length:bigint,doc_tokens:bigint,offset:bigint>")
 

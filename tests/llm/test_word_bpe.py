@@ -20,3 +20,10 @@ def test_ids_equal_those_of_the_library(monkeypatch):
     for start in range(0, len(texts), 300):
         assert made.encode([t.encode() for t in texts[start:start + 300]]) == want[start:start + 300]
     assert made.encode([None, b"", b"a"]) == [None, b"", want[4001]]
+
+
+def test_letters_whose_lower_case_is_beyond_the_latin_ones():
+    made = word_bpe.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["Ɓa Ⱥb", "ŸŸ Ża2½x", "Ɏ"]
+    want = [np.array(made.library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert made.encode([t.encode() for t in texts]) == want
