@@ -38,8 +38,9 @@ _BEFORE, _END = b"\xfe", b"\xff"
 _QUESTION_COLUMNS = ["chunk", "share", "size", "grams", "counts", "word", "n"]
 
 
-def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Packed (context, byte) n-grams of texts in arrays of bounded size.
+def _pieces(texts: Iterator[bytes], most: int | None = None
+            ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Packed (context, byte) n-grams of texts in arrays of bounded size, of at most ``most`` pieces each.
 
     Yields the n-grams, where each piece's own ones begin and end, and the number of its text.
     A piece starts with ``DEPTH`` bytes of context that are not its own.
@@ -64,13 +65,20 @@ def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np
             held.append(whole[at:at + _BYTES_AT_ONCE + DEPTH])
             numbers.append(number)
             size += len(held[-1])
-            if size >= _BYTES_AT_ONCE:
+            if size >= _BYTES_AT_ONCE or len(held) == most:
                 yield packed()
                 held, numbers, size = [], [], 0
     if held:
         yield packed()
 
 
+def _own(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which n-grams do not belong to the context that a piece starts with."""
+    own = np.ones(len(keys), bool)
+    own[(starts[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
+    return own
+
+
 def _words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For every word of the texts, the number of its text and its place in the distinct words."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts.combine_chunks().cast(pa.large_string())))
@@ -141,9 +149,7 @@ def _questions(table: pa.Table, shares: int) -> pa.Table:
     for learn in (True, False):
         part = _texts(table.filter(pa.array(train == learn)))
         for keys, starts, ends, _ in _pieces(iter(part)):
-            own = np.ones(len(keys), bool)
-            own[(starts[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
-            found, n = np.unique(keys[own], return_counts=True)
+            found, n = np.unique(keys[_own(keys, starts)], return_counts=True)
             grams.append(found)
             counts.append(n * learn)
     found, at = np.unique(np.concatenate(grams), return_inverse=True)
@@ -162,13 +168,15 @@ def _gram_scores(texts: pa.Table, grams: pa.Table) -> np.ndarray:
     keys, values = keys[order], values[order]
     del order
     score = np.zeros(len(texts))
-    for asked, starts, ends, number in _pieces(iter(_texts(texts))):
-        coded = pc.dictionary_encode(pa.array(asked))
-        at = np.searchsorted(keys, coded.dictionary.to_numpy()).clip(max=len(keys) - 1)
-        total = np.zeros(len(asked) + 1)
-        np.cumsum(values[at][coded.indices.to_numpy()], dtype=float, out=total[1:])
-        np.add.at(score, number, total[ends] - total[starts])
-        del asked, coded, at, total  # before the next piece is made
+    # An n-gram leaves one byte free for the number of its piece, and sorted ones are found fastest.
+    for asked, starts, ends, number in _pieces(iter(_texts(texts)), most=256):
+        piece = np.repeat(np.arange(len(ends), dtype=np.uint64), np.diff(ends, prepend=0))
+        marked = np.sort((asked.view(np.uint64) << 8 | piece)[_own(asked, starts)])
+        gram = (marked >> 8).view(np.int64)
+        new = np.append(True, gram[1:] != gram[:-1])
+        found = values[np.searchsorted(keys, gram[new])]
+        np.add.at(score, number, np.bincount(
+            (marked & 255).view(np.int64), np.repeat(found, np.diff(np.flatnonzero(new), append=len(new))), len(ends)))
     return score
 
 

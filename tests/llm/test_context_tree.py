@@ -5,9 +5,11 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from finlake.llm import context_tree
 from finlake.llm.context_tree import DEPTH, pack_grams, score_texts, unpack_grams
 
 LEARNT = ["the cat sat on the mat", "The  mat\tsat", "", None, "the cat sat on the mat", "über den Hut 帽子"]
@@ -81,3 +83,19 @@ def test_reading_ngrams_takes_little_more_room_than_they_fill():
     tracemalloc.stop()
     assert peak < 2.5 * found.nbytes
     assert np.array_equal(np.sort(found), grams)
+
+
+def test_texts_of_many_pieces_get_the_sum_of_their_n_grams(monkeypatch):
+    monkeypatch.setattr(context_tree, "_BYTES_AT_ONCE", 1000)  # so that long texts are cut
+    rng = np.random.default_rng(5)
+    texts = [bytes(rng.choice([97, 98, 195, 169], n).tolist()) for n in [*rng.integers(0, 9, 700), 2500, 999]]
+    keys = [[int.from_bytes(whole[i:i + 7], "big") for i in range(len(text) + 1)]
+            for text in texts for whole in [b"\xfe" * 6 + text + b"\xff"]]
+    grams = np.unique(np.concatenate(keys))
+    logs = -rng.integers(1, 90, len(grams)).astype(np.float32)
+    value = dict(zip(grams.tolist(), logs.tolist()))
+    order = np.argsort(context_tree._nearest_first(grams))
+    answers = pa.table({"size": [len(grams)], "grams": [context_tree._pack(context_tree._nearest_first(grams)[order])],
+                        "logs": [context_tree._pack(logs[order])]})
+    got = context_tree._gram_scores(pa.table({"text": pa.array(texts, pa.binary())}), answers)
+    assert got.tolist() == [sum(value[k] for k in text) for text in keys]
